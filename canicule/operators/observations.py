@@ -7,9 +7,11 @@ Plan shape (see ``build_observations``):
    rows that can never be kept are dropped before any exchange.
 2. Reduce to the current reading per (time_index, cell) with a partially
    aggregated group-by: the one shuffle of the large table.
-3. Attach date, rasters and repaired normals by broadcast joins.
-4. One shuffle by cell for the previous-row anomaly. After step 2 a cell has at
-   most one row per time step, so no window partition exceeds the time axis.
+3. Attach date, rasters and repaired normals by joins that the planner
+   broadcasts after checking their size.
+4. One shuffle by cell coordinates for the previous-row anomaly. After step 2 a
+   cell has at most one row per time step, so no window partition exceeds the
+   time axis.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from canicule.functions.missing import nan_to_null
 from canicule.functions.timeaxis import decode_time_axis
 from canicule.operators.grid import in_box, region_land_cells
 from canicule.operators.readings import current_readings
-from canicule.session import broadcast_if_small
 
 OBSERVATION_COLUMNS = (
     "date",
@@ -80,17 +81,17 @@ def build_observations(
     **box,
 ) -> DataFrame:
     """The 14-column observation table, one row per kept (date, cell)."""
-    land = broadcast_if_small(
-        region_land_cells(cells, **box).select("cell_id", "latitude", "longitude", "land_mask", "areal_weight")
+    land = region_land_cells(cells, **box).select(
+        "cell_id", "latitude", "longitude", "land_mask", "areal_weight"
     )
-    steps = broadcast_if_small(season_steps(time_axis, months))
+    steps = season_steps(time_axis, months)
     kept_feed = (
         feed.where(in_box(**box))
         .join(land.select("cell_id"), "cell_id", "left_semi")
         .join(steps.select("time_index"), "time_index", "left_semi")
     )
     current = current_readings(kept_feed).select("time_index", "cell_id", "temperature")
-    normals_by_cell = broadcast_if_small(cell_normals(normals))
+    normals_by_cell = cell_normals(normals)
     medians = F.broadcast(month_medians(cells, normals, **box))
     rows = (
         current.join(steps, "time_index")
@@ -117,7 +118,9 @@ def build_observations(
         F.coalesce(nan_to_null("areal_weight"), F.lit(1.0)).alias("areal_weight"),
         "land_mask",
     )
-    by_cell = Window.partitionBy("cell_id").orderBy("date")
+    # Partitioned by coordinates (one-to-one with cell_id) so the label windows
+    # downstream, which key on coordinates, reuse this exchange.
+    by_cell = Window.partitionBy("latitude", "longitude").orderBy("date")
     prev = F.lag("temperature_anomaly", 1, 0.0).over(by_cell)
     return (
         rows.withColumn("temp_anom_prev_day", prev)
@@ -135,8 +138,8 @@ def extraction_summary(
     **box,
 ) -> DataFrame:
     """Per date with a current reading: readings, in-box land readings, rows written and dropped."""
-    land = broadcast_if_small(region_land_cells(cells, **box).select("cell_id", F.lit(True).alias("box_land")))
-    axis = broadcast_if_small(decode_time_axis(time_axis).select("time_index", "date", "month"))
+    land = region_land_cells(cells, **box).select("cell_id", F.lit(True).alias("box_land"))
+    axis = decode_time_axis(time_axis).select("time_index", "date", "month")
     current = current_readings(feed).select("time_index", "cell_id")
     per_date = (
         current.join(axis, "time_index")

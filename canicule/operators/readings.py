@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canicule.functions.missing import clean_measure, is_missing
-from canicule.session import broadcast_if_small
 
 READING_KEY = ("time_index", "cell_id")
 
@@ -186,8 +185,8 @@ def validate_deliveries(feed: DataFrame, manifest: DataFrame) -> DataFrame:
 
     The feed is first reduced to its distinct rows with their multiplicity
     (one partially aggregated shuffle), so repeats, range checks and missing
-    values are all counted from that one pass. The manifest, one row per
-    listing, is small and joined after a size check.
+    values are all counted from that one pass. The manifest is reduced to one
+    row per file name before it is joined.
     """
     cols = feed.columns
     distinct_rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
@@ -196,10 +195,9 @@ def validate_deliveries(feed: DataFrame, manifest: DataFrame) -> DataFrame:
         F.min("first_time_index").alias("first_time_index"),
         F.max("last_time_index").alias("last_time_index"),
     )
-    small_listing = broadcast_if_small(listing)
     ranged = distinct_rows.join(
-        small_listing.select("file_name", "first_time_index", "last_time_index"),
-        distinct_rows["source_file"] == small_listing["file_name"],
+        listing.select("file_name", "first_time_index", "last_time_index"),
+        distinct_rows["source_file"] == listing["file_name"],
         "left",
     )
     outside = ~F.col("time_index").between(F.col("first_time_index"), F.col("last_time_index"))

@@ -1,15 +1,18 @@
-"""Session helpers: shared folders and size-checked broadcasts."""
+"""Session helpers: shared folders and cached-frame release.
+
+Joins to dimension tables (cells, normals, the time axis, the delivery
+manifest) carry no broadcast hint: Spark broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks that against the real size at run time, falling back to a
+shuffled join for a large grid. Explicit hints are kept for tables whose size
+is fixed by construction (twelve months, one-row aggregates, per-bucket tables).
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table broadcast on a hint; above this the planner's own choice stands.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in spark.checkpoint.dir, if any."""
@@ -32,17 +35,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; otherwise leave the choice to the planner.
-
-    Dimension tables (cells, normals, the time axis) are small at every scale,
-    but their size is checked rather than assumed so a finer grid falls back to
-    a shuffled join instead of exhausting executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def release(*frames: DataFrame) -> None:
     for df in frames:
         if df is not None and df.is_cached:
