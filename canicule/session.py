@@ -11,6 +11,7 @@ is fixed by construction (twelve months, one-row aggregates, per-bucket tables).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,17 @@ def release(*frames: DataFrame) -> None:
     for df in frames:
         if df is not None and df.is_cached:
             df.unpersist()
+
+
+def parallel_map(fn, items, workers: int = 4) -> list:
+    """Run independent Spark fits or jobs from several driver threads at once.
+
+    Each call submits its own jobs; the scheduler interleaves them across the
+    cluster, so small iterative fits overlap their per-job latency instead of
+    queueing behind each other. Results keep the order of ``items``.
+    """
+    items = list(items)
+    if len(items) <= 1 or workers <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
