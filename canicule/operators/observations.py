@@ -72,29 +72,36 @@ def cell_normals(normals: DataFrame) -> DataFrame:
     )
 
 
-def build_observations(
-    feed: DataFrame,
+def keep_feed(feed: DataFrame, time_axis: DataFrame, cells: DataFrame, months=S.SEASON_MONTHS, **box) -> DataFrame:
+    """Feed rows that can become observations: in the box, on a land cell, at an in-season step.
+
+    The box is applied as range filters that reach the scan; the land and
+    season sets are semi-joined (both are small and broadcast after the
+    planner checks their size), so nothing else is shuffled.
+    """
+    land = region_land_cells(cells, **box).select("cell_id")
+    steps = season_steps(time_axis, months).select("time_index")
+    return feed.where(in_box(**box)).join(land, "cell_id", "left_semi").join(steps, "time_index", "left_semi")
+
+
+def observations_from_current(
+    current: DataFrame,
     time_axis: DataFrame,
     cells: DataFrame,
     normals: DataFrame,
     months=S.SEASON_MONTHS,
     **box,
 ) -> DataFrame:
-    """The 14-column observation table, one row per kept (date, cell)."""
+    """Observation rows from current readings (time_index, cell_id, temperature) of kept cells and steps."""
     land = region_land_cells(cells, **box).select(
         "cell_id", "latitude", "longitude", "land_mask", "areal_weight"
     )
     steps = season_steps(time_axis, months)
-    kept_feed = (
-        feed.where(in_box(**box))
-        .join(land.select("cell_id"), "cell_id", "left_semi")
-        .join(steps.select("time_index"), "time_index", "left_semi")
-    )
-    current = current_readings(kept_feed).select("time_index", "cell_id", "temperature")
     normals_by_cell = cell_normals(normals)
     medians = F.broadcast(month_medians(cells, normals, **box))
     rows = (
-        current.join(steps, "time_index")
+        current.select("time_index", "cell_id", "temperature")
+        .join(steps, "time_index")
         .join(land, "cell_id")
         .join(normals_by_cell, ["cell_id", "month"], "left")
         .join(medians, "month", "left")
@@ -129,6 +136,20 @@ def build_observations(
     )
 
 
+def build_observations(
+    feed: DataFrame,
+    time_axis: DataFrame,
+    cells: DataFrame,
+    normals: DataFrame,
+    months=S.SEASON_MONTHS,
+    **box,
+) -> DataFrame:
+    """The 14-column observation table, one row per kept (date, cell)."""
+    kept = keep_feed(feed, time_axis, cells, months, **box)
+    current = current_readings(kept)
+    return observations_from_current(current, time_axis, cells, normals, months, **box)
+
+
 def extraction_summary(
     feed: DataFrame,
     time_axis: DataFrame,
