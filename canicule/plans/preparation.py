@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicule import settings as S
-from canicule.operators import features, labels, prepare, splits, thresholds
+from canicule.operators import features, labels, prepare, spells, splits, thresholds
 from canicule.plans.extraction import OBSERVATIONS_CTE, observation_table
 
 KEY = list(S.OBSERVATION_KEY)
@@ -277,3 +277,34 @@ SELECT tr.date, tr.latitude, tr.longitude, tr.y_heatwave,
 FROM tr JOIN c ON c.y_heatwave = tr.y_heatwave CROSS JOIN n
 """
 )
+
+
+def heatwave_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Spells of at least ``min_days`` consecutive days at or above the cell-month 90th percentile."""
+    obs = observation_table(spark, data_dir)
+    return spells.heatwave_spells(obs, thresholds.cell_month_thresholds(obs), min_days)
+
+
+HEATWAVE_SPELLS_SQL = (
+    "WITH "
+    + OBSERVATIONS_CTE
+    + """,
+thr AS (
+  SELECT latitude, longitude, month,
+         coalesce(quantile_cont(temperature_celsius, 0.9), quantile_cont(climatology, 0.9)) AS hw_threshold
+  FROM obs GROUP BY latitude, longitude, month
+),
+hot AS (
+  SELECT o.latitude, o.longitude, o.date, o.temperature_celsius, o.temperature_celsius - t.hw_threshold AS excess
+  FROM obs o JOIN thr t USING (latitude, longitude, month)
+  WHERE o.temperature_celsius >= t.hw_threshold - 1e-9
+),
+runs AS (
+  SELECT *, o_date - CAST(row_number() OVER (PARTITION BY latitude, longitude ORDER BY date) AS INTEGER) AS run
+  FROM (SELECT *, date AS o_date FROM hot)
+)
+SELECT latitude, longitude, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS BIGINT) AS days,
+       max(temperature_celsius) AS peak_temperature, avg(excess) AS mean_excess
+FROM runs GROUP BY latitude, longitude, run HAVING count(*) >= 3
+"""
+)

@@ -1,11 +1,12 @@
 """Preparation queries: reference SQL where the result is fixed, properties where it is open."""
 
+import datetime
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from canicule.operators import labels, splits, thresholds
+from canicule.operators import labels, spells, splits, thresholds
 from canicule.plans import preparation as P
 from compare import assert_same, duckdb_frame
 
@@ -21,6 +22,7 @@ CASES = [
     ("regional_exceedance_daily", P.REGIONAL_EXCEEDANCE_DAILY_SQL),
     ("standardize_features", P.STANDARDIZE_FEATURES_SQL),
     ("training_weights", P.TRAINING_WEIGHTS_SQL),
+    ("heatwave_spells", P.HEATWAVE_SPELLS_SQL),
 ]
 
 
@@ -122,3 +124,33 @@ def test_series_lookahead(spark):
     ordered = sorted(out)
     assert all(out[v] == ordered[i + 10] for i, v in enumerate(ordered[:-10]))
     assert all(out[v] is None for v in ordered[-10:])
+
+
+def test_spells_match_a_day_by_day_scan(spark):
+    # Made-up days of two cells: runs of hot days of lengths 1, 2, 3 and 4, one across a month end, and gaps.
+    hot_days = {
+        (20.0, 80.0): ["03-01", "03-03", "03-04", "03-30", "03-31", "04-01", "04-10", "04-11", "04-12", "04-13"],
+        (21.0, 81.0): ["05-05", "05-06", "05-07", "05-09"],
+    }
+    rows = []
+    for (lat, lon), days in hot_days.items():
+        for month, last in ((3, 31), (4, 30), (5, 31)):
+            for d in range(1, last + 1):
+                key = f"{month:02d}-{d:02d}"
+                rows.append((f"2003-{key}", month, lat, lon, 40.0 if key in days else 20.0))
+    obs = spark.createDataFrame(rows, "date string, month int, latitude double, longitude double, temperature_celsius double")
+    obs = obs.withColumn("date", F.to_date("date"))
+    thr = obs.select("latitude", "longitude", "month").distinct().withColumn("hw_threshold", F.lit(30.0))
+    got = sorted((r.latitude, str(r.start_date), r.days) for r in spells.heatwave_spells(obs, thr, 3).collect())
+    expected = []
+    for (lat, _), days in hot_days.items():
+        dates = sorted(datetime.date.fromisoformat(f"2003-{d}") for d in days)
+        run = [dates[0]]
+        for d in dates[1:] + [None]:
+            if d is not None and (d - run[-1]).days == 1:
+                run.append(d)
+                continue
+            if len(run) >= 3:
+                expected.append((lat, str(run[0]), len(run)))
+            run = [d] if d is not None else []
+    assert got == sorted(expected)
