@@ -19,6 +19,7 @@ import re
 import struct
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canicule.session import scratch_path
+from canicule.llm.storage import stored
 
 SEQUENCE = 2048
 QUANTUM = 256
 END_ID = 1
 #: Queues at most; sources beyond that many share queues by hash.
 QUEUES = 256
+#: Most rows (stored parts times queues) that are sent to every executor.
+BROADCAST_ROWS = 500_000
 #: Runs of text whose ids a worker remembers.
-MEMORY = 600_000
-#: A run is white space and what follows it; the vocabulary's pattern never joins text across a run's start.
+MEMORY = 1_000_000
+#: White space of the vocabulary's split pattern, which never joins text across the start of a run of it.
 BLANK = r" \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+TWO_BLANKS = re.compile(f"[{BLANK}][{BLANK}]")
+
+
+class KnownRuns(dict):
+    """Ids of runs of text, as bytes. Beyond ``MEMORY`` entries, new ones only last for one batch."""
+
+    def __init__(self, model, prefix: str):
+        super().__init__()
+        self.model, self.prefix, self.recent = model, prefix, {}
+
+    def learn(self, rows: list[list[str]]) -> None:
+        new = list(set(chain.from_iterable(rows)).difference(self))
+        found = self.model.encode_batch_fast([self.prefix + r for r in new], add_special_tokens=False)
+        self.recent = {r: struct.pack(f"<{len(e.ids)}I", *e.ids) for r, e in zip(new, found)}
+        if len(self) < MEMORY:
+            self.update(self.recent)
+
+    def __missing__(self, run: str) -> bytes:
+        return self.recent[run]
 
 
 class RunTokenizer:
@@ -47,24 +69,28 @@ class RunTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.no_truncation()
-        self.model.no_padding()
-        self.known: dict[str, bytes] = {}
+        model = Tokenizer.from_file(path)
+        model.no_truncation()
+        model.no_padding()
+        self.runs, self.words = KnownRuns(model, ""), KnownRuns(model, " ")
 
     def encode_all(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text, followed by the id that ends a document."""
-        runs = [RUNS.findall(t or "") for t in texts]
-        new = list({r for row in runs for r in row if r not in self.known})
-        found = self.model.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {r: struct.pack(f"<{len(e.ids)}I", *e.ids) for r, e in zip(new, found)}
-        if len(self.known) + len(fresh) <= MEMORY:
-            self.known |= fresh
-            fresh = self.known
-        else:
-            fresh |= {r: self.known[r] for row in runs for r in row if r in self.known}
-        last = struct.pack("<I", end)
-        return [np.frombuffer(b"".join([*map(fresh.__getitem__, row), last]), "<u4") for row in runs]
+        runs, words = [], []
+        for text in texts:
+            text = text or ""
+            if TWO_BLANKS.search(text):
+                runs.append(RUNS.findall(text))
+                words.append([])
+            else:
+                # where blanks stand alone, each one belongs to the word behind it
+                first, *rest = text.split(" ")
+                runs.append([first])
+                words.append(rest)
+        self.runs.learn(runs)
+        self.words.learn(words)
+        last, run, word = struct.pack("<I", end), self.runs.__getitem__, self.words.__getitem__
+        return [np.frombuffer(b"".join([*map(run, a), *map(word, b), last]), "<u4") for a, b in zip(runs, words)]
 
 
 @lru_cache(maxsize=2)
@@ -160,19 +186,19 @@ def pack(
     source is a source of its own; an empty table gives an empty result. Repeated
     rows are packed as often as they come. Other columns are ignored.
     """
-    spark = docs.sparkSession
     if quantum > sequence:
         raise ValueError("a turn must not be longer than a sequence")
     queued = docs.withColumn("queue", F.pmod(F.xxhash64(F.col(source)), F.lit(QUEUES)).cast("int"))
-    path = scratch_path(spark, "packing-tokens")
-    tokenize_queues(queued, vocabulary, key, source, text, end).write.parquet(path)
-    stored = spark.read.parquet(path)
-    parts = stored.groupBy("queue", "part").agg(F.sum("tokens").alias("sent"))
+    tokens = stored(tokenize_queues(queued, vocabulary, key, source, text, end), "packing-tokens")
+    parts = tokens.groupBy("queue", "part").agg(F.sum("tokens").alias("sent"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("queue", "part", F.coalesce(F.sum("sent").over(earlier), F.lit(0)).alias("offset"))
-    totals = np.zeros(QUEUES, np.int64)
-    for row in stored.groupBy("queue").agg(F.sum("tokens").alias("sent")).collect():  # one row per queue
+    totals, rows = np.zeros(QUEUES, np.int64), 0
+    for row in parts.groupBy("queue").agg(F.sum("sent").alias("sent"), F.count("*").alias("parts")).collect():  # one per queue
         totals[row.queue] = row.sent
+        rows += row.parts
+    if rows <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)  # the tokens then stay where they are stored
 
     def run(batches):
         for batch in batches:
@@ -197,7 +223,7 @@ def pack(
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     schema += ", ids array<int>" * keep_ids
-    return stored.join(offsets, ["queue", "part"]).mapInArrow(run, schema)
+    return tokens.join(offsets, ["queue", "part"]).mapInArrow(run, schema)
 
 
 def pack_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
