@@ -14,19 +14,19 @@ tokens are shuffled. Only token counts per stored part and source are.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-import struct
 import zlib
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canicule.llm.bpe import byte_characters
 from canicule.llm.storage import stored
 
 SEQUENCE = 2048
@@ -36,66 +36,26 @@ END_ID = 1
 QUEUES = 256
 #: Most rows (stored parts times queues) that are sent to every executor.
 BROADCAST_ROWS = 500_000
-#: Runs of text whose ids a worker remembers.
-MEMORY = 1_000_000
-#: White space of the vocabulary's split pattern, which never joins text across the start of a run of it.
-BLANK = r" \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUNS = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-TWO_BLANKS = re.compile(f"[{BLANK}][{BLANK}]")
-
-
-class KnownRuns(dict):
-    """Ids of runs of text, as bytes. Beyond ``MEMORY`` entries, new ones only last for one batch."""
-
-    def __init__(self, model, prefix: str):
-        super().__init__()
-        self.model, self.prefix, self.recent = model, prefix, {}
-
-    def learn(self, rows: list[list[str]]) -> None:
-        new = list(set(chain.from_iterable(rows)).difference(self))
-        found = self.model.encode_batch_fast([self.prefix + r for r in new], add_special_tokens=False)
-        self.recent = {r: struct.pack(f"<{len(e.ids)}I", *e.ids) for r, e in zip(new, found)}
-        if len(self) < MEMORY:
-            self.update(self.recent)
-
-    def __missing__(self, run: str) -> bytes:
-        return self.recent[run]
-
-
-class RunTokenizer:
-    """Ids of whole texts from a tokenizer file, with the ids of frequent runs remembered."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
-        self.runs, self.words = KnownRuns(model, ""), KnownRuns(model, " ")
-
-    def encode_all(self, texts: list[str | None], end: int) -> list[np.ndarray]:
-        """Ids of each text, followed by the id that ends a document."""
-        runs, words = [], []
-        for text in texts:
-            text = text or ""
-            if TWO_BLANKS.search(text):
-                runs.append(RUNS.findall(text))
-                words.append([])
-            else:
-                # where blanks stand alone, each one belongs to the word behind it
-                first, *rest = text.split(" ")
-                runs.append([first])
-                words.append(rest)
-        self.runs.learn(runs)
-        self.words.learn(words)
-        last, run, word = struct.pack("<I", end), self.runs.__getitem__, self.words.__getitem__
-        return [np.frombuffer(b"".join([*map(run, a), *map(word, b), last]), "<u4") for a, b in zip(runs, words)]
+#: How byte-level vocabularies of this kind split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> RunTokenizer:
-    return RunTokenizer(path)
+def tokenizer(path: str) -> tiktoken.Encoding:
+    """One encoder per worker and vocabulary file.
+
+    A byte-level vocabulary lists its merges in the order of their ids, so the ids
+    serve as merge ranks, and the encoder gives the same ids as the file's own library
+    in a fraction of its time.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    byte = {c: i for i, c in enumerate(byte_characters())}
+    ranks = {bytes(byte[c] for c in token): number for token, number in spec["model"]["vocab"].items()}
+    special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+    for token in special:
+        ranks.pop(token.encode(), None)
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize_queues(docs: DataFrame, vocabulary: str, key: str, source: str, text: str, end: int) -> DataFrame:
@@ -106,7 +66,7 @@ def tokenize_queues(docs: DataFrame, vocabulary: str, key: str, source: str, tex
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = coder.encode_all(rows.column("text").to_pylist(), end)
+                ids = [np.append(coder.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end)) for t in rows.column("text").to_pylist()]
                 queues, starts = rows.column("queue").to_pylist(), []
                 for q, x in zip(queues, ids):
                     starts.append(sent[q])
