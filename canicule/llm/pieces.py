@@ -27,10 +27,11 @@ from canicule.llm.texthash import prefix_sums, range_hash, sliding_min
 
 #: Symbols that a task cuts at once; longer texts are cut in overlapping blocks.
 BLOCK = 1 << 21
+#: Bits that tell the places of grams within a block.
+PLACE_BITS = np.uint64(22)
+PLACE = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
 #: Text bytes behind one group of pieces.
 GROUP_BYTES = 24 << 20
-#: Rows (key, start, end) of covered symbols; other columns carry a packed batch of pieces.
-SCHEMA = "grp int, packed binary"
 FOUND = "doc long, start long, stop long"
 
 
@@ -89,8 +90,8 @@ def cut(symbols: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int,
         part = symbols[low : low + BLOCK + window - 1]
         sums = prefix_sums(part)
         at = np.arange(len(part) - gram + 1)
-        least = sliding_min(range_hash(sums, at, at + gram), window - gram + 1)
-        inside = np.ones(len(least) + 1, np.int64)
+        # smallest hash, then leftmost: the low bits hold the gram's place, the high bits what windows are filed under
+        least = sliding_min((range_hash(sums, at, at + gram) & ~PLACE) | at.astype(np.uint64), window - gram + 1)
         ends = offsets[(offsets > low) & (offsets < low + len(part))] - low
         # no window reaches over the end of a row
         closed = np.zeros(len(least) + 1, np.int64)
@@ -107,7 +108,7 @@ def cut(symbols: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int,
         row = np.searchsorted(offsets, first + low, side="right") - 1
         size = last - first + window
         yield Pieces(
-            filed[heads], range_hash(sums, first, last + window), keys[row], first + low - offsets[row], size, part[spans(first, size)]
+            filed[heads] >> PLACE_BITS, range_hash(sums, first, last + window), keys[row], first + low - offsets[row], size, part[spans(first, size)]
         )
 
 
@@ -147,14 +148,15 @@ def repeated_stretches(
     window: int,
     gram: int,
     keep_first: bool,
-    search: Callable[[Pieces, int], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    search: Callable[[Pieces, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]],
 ) -> DataFrame:
     """Stretches (doc, start, stop) of symbols that lie in repeated windows.
 
     ``docs`` has ``doc`` and ``text``. With ``keep_first`` the first occurrence of a
     window doesn't count as repeated. ``search`` gets the distinct pieces of a group
-    that share their filing gram with another one, and returns the stretches of
-    their first occurrences that repeat in some other piece.
+    that share their filing gram with another one, a mask of those not yet known to be
+    repeated as a whole, and the window, and returns the stretches of the pieces' first
+    occurrences that repeat in some other piece.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(max(1, -(-total // GROUP_BYTES)))
@@ -200,9 +202,9 @@ def repeated_stretches(
             found.append(np.stack([pieces.doc[again], pieces.start[again], pieces.start[again] + pieces.size[again]]))
             # only pieces that are filed under the same gram can share a window
             _, back, count = np.unique(pieces.file[one], return_inverse=True, return_counts=True)
-            shared = one[count[back] > 1]
-            if len(shared):
-                found.append(np.stack(search(pieces.take(shared), window)))
+            shared = count[back] > 1
+            if shared.any():
+                found.append(np.stack(search(pieces.take(one[shared]), times[shared] == 1, window)))
         columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         return pa.Table.from_batches([found_batch(*columns)])
 
