@@ -6,16 +6,17 @@ depends on its content alone, so equal windows are filed alike wherever they sta
 Neighbouring windows mostly share that gram: a run of them with their joint text is
 one piece, and a whole corpus becomes a few pieces per window length.
 
-Pieces are dealt to groups by their gram. A task sends each distinct piece of its
-rows once, with its first place; where it meets the same piece again, all windows
-there repeat already. So even a passage that stands in a third of all rows
-reaches its group as one piece per task.
+Pieces are dealt to groups by their gram, first as hashes. A task sends each distinct
+piece of its rows once, with its first place; where it meets the same piece again, all
+windows there repeat already. So even a passage that stands in a third of all rows
+reaches its group as one piece per block of rows. Only pieces that share a gram but
+differ have their symbols fetched and compared, which is a few percent of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canicule.llm.storage import stored
 from canicule.llm.texthash import prefix_sums, range_hash, sliding_min
 
-#: Symbols that a task cuts at once; longer texts are cut in overlapping blocks.
-BLOCK = 1 << 21
+#: Rows that a task handles at once, and symbols; longer texts are cut in overlapping blocks.
+SLICE = 256
+BLOCK = 1 << 20
 #: Bits that tell the places of grams within a block.
 PLACE_BITS = np.uint64(22)
 PLACE = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
 #: Text bytes behind one group of pieces.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 FOUND = "doc long, start long, stop long"
 
 
@@ -44,18 +47,19 @@ class Pieces:
     doc: np.ndarray
     start: np.ndarray
     size: np.ndarray
-    symbols: np.ndarray
+    symbols: np.ndarray | None
 
     def take(self, rows: np.ndarray) -> Pieces:
         begin = np.cumsum(self.size) - self.size
         return Pieces(
             *(x[rows] for x in (self.file, self.content, self.doc, self.start, self.size)),
-            self.symbols[spans(begin[rows], self.size[rows])],
+            None if self.symbols is None else self.symbols[spans(begin[rows], self.size[rows])],
         )
 
     def pack(self) -> bytes:
-        head = np.array([len(self.file), len(self.symbols), self.symbols.itemsize], np.int64)
-        arrays = (self.file, self.content, self.doc, self.start.astype(np.int64), self.size.astype(np.int32), self.symbols)
+        symbols = np.zeros(0, np.uint8) if self.symbols is None else self.symbols
+        head = np.array([len(self.file), len(symbols), symbols.itemsize], np.int64)
+        arrays = (self.file, self.content, self.doc, self.start.astype(np.int64), self.size.astype(np.int32), symbols)
         return zstandard.ZstdCompressor(level=1).compress(head.tobytes() + b"".join(np.ascontiguousarray(a).tobytes() for a in arrays))
 
     @staticmethod
@@ -137,9 +141,18 @@ def join_stretches(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tupl
     return doc[heads], start[heads], (reach - shift)[np.append(heads[1:], len(doc)) - 1]
 
 
-def found_batch(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    columns = join_stretches(doc, start, stop)
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["doc", "start", "stop"])
+def by_group(pieces: Pieces, groups: int) -> tuple[list[int], list[bytes]]:
+    """The numbers of the groups that the pieces are filed under, and each one's pieces."""
+    group = (pieces.file % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    sent, bounds = pieces.take(order), np.searchsorted(group[order], np.arange(groups + 1))
+    ends = np.concatenate([[0], np.cumsum(sent.size)])
+    numbers = np.flatnonzero(np.diff(bounds)).tolist()
+    packed = []
+    for a, b in ((bounds[g], bounds[g + 1]) for g in numbers):
+        fields = (sent.file, sent.content, sent.doc, sent.start, sent.size)
+        packed.append(Pieces(*(f[a:b] for f in fields), None if sent.symbols is None else sent.symbols[ends[a] : ends[b]]).pack())
+    return numbers, packed
 
 
 def repeated_stretches(
@@ -162,51 +175,67 @@ def repeated_stretches(
     groups = int(max(1, -(-total // GROUP_BYTES)))
 
     def deal(batches):
+        """Hashes and places of the distinct pieces, for each group; what repeats within the block is settled."""
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                rows = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(at, SLICE)
                 keys = rows.column(0).to_numpy(zero_copy_only=False)
                 for pieces in cut(*symbols(rows.column(1)), keys, window, gram):
                     one, more, times = distinct(pieces)
-                    again = np.concatenate([more, one[times > 1]]) if not keep_first else more
-                    doc, start, stop = join_stretches(pieces.doc[again], pieces.start[again], pieces.start[again] + pieces.size[again])
-                    settled = np.stack([doc, start, stop]).astype(np.int64).tobytes()
-                    sent = pieces.take(one[np.argsort(pieces.file[one] % np.uint64(groups), kind="stable")])
-                    group = (sent.file % np.uint64(groups)).astype(np.int64)
-                    bounds = np.searchsorted(group, np.arange(groups + 1))
-                    numbers = [g for g in range(groups) if bounds[g] < bounds[g + 1]]
-                    ends = np.concatenate([[0], np.cumsum(sent.size)])
-                    packed = []
-                    for g in numbers:
-                        a, b = bounds[g], bounds[g + 1]
-                        fields = (sent.file, sent.content, sent.doc, sent.start, sent.size)
-                        packed.append(Pieces(*(f[a:b] for f in fields), sent.symbols[ends[a] : ends[b]]).pack())
-                    # what is settled here goes along as it is, to any group
+                    again = more if keep_first else np.concatenate([more, one[times > 1]])
+                    settled = join_stretches(pieces.doc[again], pieces.start[again], pieces.start[again] + pieces.size[again])
+                    numbers, packed = by_group(replace(pieces, symbols=None).take(one), groups)
+                    # settled stretches go along to any group
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([*numbers, int(keys[0]) % groups], pa.int32()),
+                            pa.array([*numbers, int(pieces.content[0] % np.uint64(groups))], pa.int32()),
                             pa.array([*packed, None], pa.binary()),
-                            pa.array([*[None] * len(packed), settled], pa.binary()),
+                            pa.array([*[None] * len(packed), np.stack(settled).astype(np.int64).tobytes()], pa.binary()),
                         ],
                         ["grp", "packed", "settled"],
                     )
 
-    def resolve(table: pa.Table) -> pa.Table:
-        settled = [np.frombuffer(s, np.int64).reshape(3, -1) for s in table.column("settled").to_pylist() if s]
-        found = [np.concatenate(settled, axis=1)] if settled else []
-        packed = [p for p in table.column("packed").to_pylist() if p]
-        if packed:
+    def compare(table: pa.Table) -> pa.Table:
+        """Stretches of pieces that stand elsewhere as a whole, and the pieces whose symbols have to be compared."""
+        found = [np.frombuffer(s, np.int64).reshape(3, -1) for s in table.column("settled").to_pylist() if s]
+        asked = [np.zeros(0, np.int64)] * 5
+        if packed := [p for p in table.column("packed").to_pylist() if p]:
             pieces = Pieces.unpack(packed)
             one, more, times = distinct(pieces)
-            again = np.concatenate([more, one[times > 1]]) if not keep_first else more
+            again = more if keep_first else np.concatenate([more, one[times > 1]])
             found.append(np.stack([pieces.doc[again], pieces.start[again], pieces.start[again] + pieces.size[again]]))
             # only pieces that are filed under the same gram can share a window
             _, back, count = np.unique(pieces.file[one], return_inverse=True, return_counts=True)
-            shared = count[back] > 1
-            if shared.any():
-                found.append(np.stack(search(pieces.take(one[shared]), times[shared] == 1, window)))
-        columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-        return pa.Table.from_batches([found_batch(*columns)])
+            rows = one[count[back] > 1]
+            asked = [pieces.doc[rows], pieces.start[rows], pieces.start[rows] + pieces.size[rows], pieces.file[rows].astype(np.int64), times[count[back] > 1]]
+        doc, start, stop = join_stretches(*np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 3
+        none = np.zeros(len(doc), np.int64)
+        columns = [np.concatenate(c).astype(np.int64) for c in zip((doc, start, stop, none, none), asked)]
+        return pa.table(dict(zip(("doc", "start", "stop", "file", "times"), columns)))
+
+    def fetch(batches):
+        """The symbols of the asked pieces, packed for each group."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(at, SLICE)
+                text, offsets = symbols(rows.column("text"))
+                asked = rows.column("asked")
+                item = asked.flatten()
+                start, stop, file, times = (item.field(i).to_numpy() for i in range(4))
+                row = np.repeat(np.arange(len(rows)), asked.value_lengths().to_numpy(zero_copy_only=False))
+                keys = rows.column("doc").to_numpy(zero_copy_only=False)[row]
+                begin = offsets[row] + start
+                pieces = Pieces(file.astype(np.uint64), times.astype(np.uint64), keys, start, stop - start, text[spans(begin, stop - start)])
+                numbers, packed = by_group(pieces, groups)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], ["grp", "packed"])
+
+    def resolve(table: pa.Table) -> pa.Table:
+        pieces = Pieces.unpack(table.column("packed").to_pylist())
+        columns = join_stretches(*search(pieces, pieces.content == 1, window))
+        return pa.table(dict(zip(("doc", "start", "stop"), (c.astype(np.int64) for c in columns))))
 
     dealt = docs.select("doc", "text").mapInArrow(deal, "grp int, packed binary, settled binary")
-    return dealt.groupBy("grp").applyInArrow(resolve, FOUND)
+    first = stored(dealt.groupBy("grp").applyInArrow(compare, f"{FOUND}, file long, times long"), "pieces")
+    asked = first.where("times > 0").groupBy("doc").agg(F.collect_list(F.struct("start", "stop", "file", "times")).alias("asked"))
+    fetched = docs.join(asked, "doc").select("doc", "text", "asked").mapInArrow(fetch, "grp int, packed binary")
+    return first.where("times = 0").select("doc", "start", "stop").unionByName(fetched.groupBy("grp").applyInArrow(resolve, FOUND))
