@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import PandasUDFType
 
 from canicule.llm import jaccard, language, packing, suffixes
 from canicule.llm.storage import stored
@@ -38,9 +39,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
-@F.pandas_udf("string")
-def whole_characters(data):
-    return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+def whole_characters(column: str) -> Column:
+    """Text of a binary column, without bytes that are no whole character."""
+    decode = F.pandas_udf(lambda data: data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore")), "string", PandasUDFType.SCALAR)
+    return decode(column)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
