@@ -163,7 +163,8 @@ def near_duplicates(
                     ["doc", "region", "blocks", "shingles"],
                 )
 
-    sets = rows.join(members, "doc").select("doc", "region", "blocks", "text").mapInArrow(
+    # shuffled at every size: the members' number grows with the corpus
+    sets = rows.join(members.hint("merge"), "doc").select("doc", "region", "blocks", "text").mapInArrow(
         gather, "doc long, region long, blocks int, shingles binary"
     )
     # every two blocks of a region meet once
