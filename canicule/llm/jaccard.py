@@ -93,16 +93,18 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
 def metric_join(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links (by row number) that connect exactly the rows which chains of similar pairs connect."""
     begin = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, number, held = np.unique(shingles, return_inverse=True, return_counts=True)
+    # the rows that hold each shingle, side by side: a row meets only rows that share something with it
+    holders = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[np.argsort(number, kind="stable")]
+    first = np.cumsum(held) - held
     radius, links = 1 - percent / 100 + 1e-9, []
 
-    def common(pivot: int, rows: np.ndarray) -> np.ndarray:
-        mine = shingles[begin[pivot] : begin[pivot] + sizes[pivot]]
-        mask = np.zeros(len(sizes), bool)
-        mask[rows] = True
-        at = np.flatnonzero(mask[owner]) if len(rows) < len(sizes) else np.arange(len(owner))
-        place = np.minimum(np.searchsorted(mine, shingles[at]), len(mine) - 1)
-        return np.bincount(owner[at[mine[place] == shingles[at]]], minlength=len(sizes))[rows]
+    def common(row: int, rows: np.ndarray) -> np.ndarray:
+        mine = number[begin[row] : begin[row] + sizes[row]]
+        mine = mine[held[mine] > 1]
+        count = held[mine]
+        at = np.arange(count.sum()) + np.repeat(first[mine] - np.cumsum(count) + count, count)
+        return np.bincount(holders[at], minlength=len(sizes))[rows]
 
     rest = np.arange(len(sizes))
     while len(rest) > 1:
