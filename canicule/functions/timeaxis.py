@@ -52,7 +52,7 @@ def cf_dates(time: Column, units: Column, calendar: Column | None = None) -> Col
         + F.coalesce(mm.try_cast("long"), F.lit(0)) * 60_000_000
         + F.coalesce(F.round(ss.try_cast("double") * 1_000_000).cast("long"), F.lit(0))
     )
-    offset_micros = F.round(time * _unit_micros(units)).cast("long")
+    offset_micros = F.round(time * _unit_micros(units)).try_cast("long")
     total = origin_micros + offset_micros
     days = F.floor(total / F.lit(MICROS_PER_DAY)).cast("int")
     result = F.date_add(origin_date, days)
@@ -66,7 +66,7 @@ def day_offset_dates(time: Column, units: Column) -> Column:
     """Origin token after 'since' plus floor(time) days, whatever the unit."""
     token = F.regexp_extract(F.lower(units), r"since\s+(\S+)", 1)
     origin = F.try_to_date(F.when(token != "", token))
-    days = F.when(~F.isnan(time), F.floor(time)).cast("int")
+    days = F.when(~F.isnan(time), F.floor(time)).try_cast("int")
     return F.date_add(origin, days)
 
 

@@ -137,3 +137,14 @@ def test_decoders_handle_units(spark):
     assert str(got[1].d) == "2000-01-03" and str(got[1].o) == "2000-02-06"
     assert got[2].d is None and str(got[2].o) == "2000-01-02"
     assert got[3].d is None and got[3].o is None
+
+
+def test_time_that_is_no_number_has_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from canicule.functions.timeaxis import cf_dates, day_offset_dates
+
+    rows = spark.createDataFrame([(1, float("nan")), (2, float("inf")), (3, None), (4, 1.0)], "id int, time double")
+    units = F.lit("days since 2000-01-01")
+    found = rows.select("id", cf_dates(F.col("time"), units).cast("string"), day_offset_dates(F.col("time"), units).cast("string"))
+    assert sorted(map(tuple, found.collect())) == [(1, None, None), (2, None, None), (3, None, None), (4, "2000-01-02", "2000-01-02")]
