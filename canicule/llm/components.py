@@ -2,9 +2,10 @@
 
 Each round hangs every node's larger neighbours, and then its smaller ones, on the
 smallest node it knows (large-star and small-star steps). Paths at least halve with
-each round, so a few rounds are enough even for long chains. The links of each
-round are written to the shared checkpoint folder: lineage stays short and a lost
-executor costs one round at most.
+each round, so a few rounds are enough even for long chains, and none is needed once
+every node hangs on the smallest of its component. The links of each round are
+written to the shared checkpoint folder: lineage stays short and a lost executor
+costs one round at most.
 """
 
 from __future__ import annotations
@@ -31,7 +32,31 @@ def star(links: DataFrame, larger: bool) -> DataFrame:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
         moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
-    return moved.where("a > b").distinct()
+    return moved.where("a > b")
+
+
+def settled(links: DataFrame) -> bool:
+    """Whether every node of ``links`` (a > b, distinct) hangs on one other, which hangs on none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("ties"), F.max("up").alias("up")).where("up = 1 and ties > 1").count() == 0
+
+
+def local_roots(n: int, links: list[tuple[int, int]]) -> list[int]:
+    """The smallest number that ``links`` connect with each of the numbers below ``n``."""
+    root = list(range(n))
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        root[max(a, b)] = min(a, b)
+    return [find(x) for x in range(n)]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,19 +65,9 @@ def components(links: DataFrame) -> DataFrame:
     Links may come in either direction and more than once; links of a node to
     itself and links with a null end are ignored.
     """
-    current = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-
-    def kept(df: DataFrame) -> tuple[DataFrame, tuple]:
-        back = stored(df, "links")
-        # equal link sets have equal sums; a star forest no longer changes
-        mark = back.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        return back, tuple(mark)
-
-    current, mark = kept(current)
-    while mark[0]:
-        current, new = kept(star(star(current, larger=True), larger=False))
-        if new == mark:
-            break
-        mark = new
+    current = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    current = stored(current.distinct(), "links")
+    while not settled(current):
+        current = stored(star(star(current, larger=True), larger=False).distinct(), "links")
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canicule.llm.components import components
+from canicule.llm.components import components, local_roots
 from canicule.llm.storage import stored
 from canicule.llm.texthash import mix, prefix_sums, range_hash, text_bytes, word_bounds
 
@@ -181,8 +181,10 @@ def near_duplicates(
         order = sorted(range(len(parts)), key=lambda i: group["doc"].iat[i])
         docs_ = group["doc"].to_numpy()[order]
         links = metric_join(np.concatenate([parts[i] for i in order]), np.array([len(parts[i]) for i in order]), percent)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pd.DataFrame({"a": docs_[a], "b": docs_[b]})
+        # each document hangs on the first of its group, so that most components are complete here
+        roots = np.array(local_roots(len(docs_), links))
+        tied = np.flatnonzero(roots != np.arange(len(roots)))
+        return pd.DataFrame({"a": docs_[tied], "b": docs_[roots[tied]]})
 
     linked = components(dealt.groupBy("region", "a", "b").applyInPandas(join, "a long, b long"))
     named = alike.join(linked.withColumnRenamed("node", "doc"), "doc", "left").select(
