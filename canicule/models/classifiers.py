@@ -5,9 +5,9 @@ and returns a ``ClassifierBundle``. Hyperparameters default to the experiment
 presets; none of the fits collects training rows to the driver: only model
 parameters and one-row statistics come back.
 
-Where MLlib differs from the presets it stands in for (binned tree splits,
-first-order boosting, sigmoid hidden units trained by L-BFGS without an L2
-term), the capability is the same and the difference is noted per function.
+Trees and linear models are MLlib's own; where it works differently from the usual
+single-machine method (binned tree splits, first-order boosting), the function says so.
+Networks are trained by ``canicule.models.networks``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from canicule import settings as S
 from canicule.models.bundle import ClassifierBundle, Scaler, assemble
+from canicule.models.networks import fit_networks
 from canicule.operators.features import class_weights
 from canicule.operators.splits import stratified_folds, stratified_holdout
 from canicule.session import parallel_map
@@ -134,60 +134,24 @@ def fit_calibrated_svm(train: DataFrame, features=S.LOCAL_FEATURES, folds: int =
                             calibration=calibration)
 
 
-def _log_loss(model, rows: DataFrame) -> float:
-    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-12)), F.lit(1 - 1e-12))
-    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-    return float(model.transform(rows).agg(F.avg(loss)).collect()[0][0])
-
-
-def _fit_mlp_early_stopping(x: DataFrame, layers, seed: int, max_epochs: int, chunk: int, patience: int):
-    """L-BFGS in chunks of iterations, continuing from the last weights, keeping the best holdout loss."""
-    fit_part = x.where(F.col("part") == "fit")
-    holdout = x.where(F.col("part") == "validation")
-    best, best_loss, stale, weights, done = None, float("inf"), 0, None, 0
-    while done < max_epochs and stale < patience:
-        est = MultilayerPerceptronClassifier(layers=list(layers), maxIter=chunk, seed=seed, blockSize=128,
-                                             labelCol="label", featuresCol="features")
-        if weights is not None:
-            est.setInitialWeights(weights)
-        model = est.fit(fit_part)
-        weights = model.weights
-        done += chunk
-        loss = _log_loss(model, holdout)
-        if loss < best_loss - 1e-4:
-            best, best_loss, stale = model, loss, 0
-        else:
-            stale += 1
-    return best
-
-
-def fit_mlp(train: DataFrame, features=S.LOCAL_FEATURES, hidden=(64, 32), max_epochs: int = 300,
-            validation: float = 0.10, seed: int = S.SEED, chunk: int = 100, patience: int = 1) -> ClassifierBundle:
-    """Feed-forward network on standardized features with early stopping on a stratified holdout.
-
-    MLlib's network uses sigmoid hidden units and L-BFGS, and has no L2 term.
-    """
-    scaler = Scaler.fit(train, features)
-    rows = stratified_holdout(_labelled(train), KEY, LABEL, validation, seed)
-    x = assemble(rows, features, scaler).persist(StorageLevel.MEMORY_AND_DISK)
-    model = _fit_mlp_early_stopping(x, [len(features), *hidden, 2], seed, max_epochs, chunk, patience)
-    x.unpersist()
-    return ClassifierBundle("mlp", list(features), [model], scaler=scaler)
+def fit_mlp(train: DataFrame, features=S.LOCAL_FEATURES, hidden=(64, 32), alpha: float = 1e-4, rate: float = 1e-3,
+            batch: int = 200, max_epochs: int = 300, validation: float = 0.10, patience: int = 20,
+            seed: int = S.SEED) -> ClassifierBundle:
+    """Feed-forward network on standardized features with early stopping on a stratified holdout."""
+    bundle = fit_mlp_ensemble(train, features, 1, hidden, alpha, rate, batch, max_epochs, validation, patience, seed)
+    return ClassifierBundle("mlp", list(features), bundle.members, scaler=bundle.scaler)
 
 
-def fit_mlp_ensemble(train: DataFrame, features=S.LOCAL_FEATURES, members: int = 5, hidden=(64,),
-                     max_epochs: int = 400, validation: float = 0.12, seed: int = S.SEED, chunk: int = 100,
-                     patience: int = 1) -> ClassifierBundle:
+def fit_mlp_ensemble(train: DataFrame, features=S.LOCAL_FEATURES, members: int = 5, hidden=(64,), alpha: float = 3e-4,
+                     rate: float = 8e-4, batch: int = 256, max_epochs: int = 400, validation: float = 0.12,
+                     patience: int = 20, seed: int = S.SEED) -> ClassifierBundle:
     """Soft-voting ensemble of networks with seeds seed .. seed + members - 1, all on the same rows."""
     scaler = Scaler.fit(train, features)
     rows = stratified_holdout(_labelled(train), KEY, LABEL, validation, seed)
-    x = assemble(rows, features, scaler).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = parallel_map(
-        lambda i: _fit_mlp_early_stopping(x, [len(features), *hidden, 2], seed + i, max_epochs, chunk, patience),
-        range(members),
-        members,
+    fitted = fit_networks(
+        assemble(rows, features, scaler), [len(features), *hidden, 2], range(seed, seed + members),
+        alpha=alpha, rate=rate, batch=batch, max_epochs=max_epochs, patience=patience,
     )
-    x.unpersist()
     return ClassifierBundle("mlp_ensemble", list(features), fitted, scaler=scaler, combine="mean")
 
 

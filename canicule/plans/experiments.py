@@ -1,15 +1,16 @@
 """Classifier experiments: cross-validate, refit, score the test rows, save and report.
 
-``experiment_<preset>(spark, data_dir)`` returns the test predictions of the
-preset refitted on all training rows. ``run_experiment`` is the full job: five
-shuffled folds over the training rows with per-fold metrics and their means,
-the refit, the saved bundle, test predictions written partitioned by model,
-and test metrics with the confusion matrix.
+``run_experiment`` is the whole job: five shuffled folds over the training rows with
+per-fold metrics and their means, the refit on all of them, the saved bundle, test
+predictions written partitioned by model, and test metrics with the confusion matrix.
+``experiment_<preset>(spark, data_dir)`` only fits the preset on all training rows and
+returns its test predictions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,29 +72,26 @@ def experiment_mlp_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_predictions(spark, data_dir, "mlp_ensemble")
 
 
-def cross_validate(preset: str, train: DataFrame, k: int = 5, seed: int = S.SEED, **params) -> DataFrame:
-    """Per-fold Accuracy, Precision, Recall, F1 and ROC_AUC over k shuffled folds of the training rows.
+def fit_and_cross_validate(preset: str, train: DataFrame, k: int = 5, seed: int = S.SEED, **params) -> tuple[ClassifierBundle, DataFrame]:
+    """The preset fitted on all training rows, and its Accuracy, Precision, Recall, F1 and ROC_AUC per fold.
 
-    Each fold refits the preset (its scaler included) on the other folds; the
-    out-of-fold predictions are unioned and scored in one grouped job.
+    For each of k shuffled folds, the preset (its scaler included) is fitted on the
+    other folds. These fits and the one on all rows run side by side. The scored folds
+    are evaluated in one grouped job.
     """
     folded = assign_folds(train, KEY, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def out_of_fold(fold: int) -> DataFrame:
-        bundle = fit_preset(preset, folded.where(F.col("fold") != fold), **params)
-        return bundle.transform(folded.where(F.col("fold") == fold)).select(
-            "fold", F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"),
+    bundle, *others = parallel_map(lambda fold: fit_preset(preset, folded.where(F.col("fold") != fold), **params), range(k + 1), k + 1)
+    scored = [
+        other.transform(folded.where(F.col("fold") == fold)).select(
+            F.lit(preset).alias("model"), "fold", F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"),
             F.col("proba_heatwave").alias("score"),
         )
-
-    parts = parallel_map(out_of_fold, range(1, k + 1), k)
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    out = fold_metrics(scored.withColumn("model", F.lit(preset)), ["model", "fold"]).orderBy("fold")
+        for fold, other in enumerate(others, 1)
+    ]
+    out = fold_metrics(reduce(DataFrame.unionByName, scored), ["model", "fold"]).orderBy("fold")
     rows = out.collect()
     folded.unpersist()
-    return out.sparkSession.createDataFrame(rows, out.schema)
+    return bundle, train.sparkSession.createDataFrame(rows, out.schema)
 
 
 @dataclass
@@ -107,28 +105,29 @@ class ExperimentReport:
     predictions_path: str
 
 
+def _write_by_model(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by model, replacing only the models they name."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(path)
+
+
 def run_experiment(spark: SparkSession, data_dir: str, preset: str, output_dir: str, folds: int = 5,
                    **params) -> ExperimentReport:
-    """The full experiment job for one preset; outputs go under ``output_dir``."""
+    """The whole experiment for one preset; outputs go under ``output_dir``."""
     out = output_dir.rstrip("/")
-    train, test = split_rows(spark, data_dir)
-    per_fold = cross_validate(preset, train, folds, **params)
+    prepared = prepared_local(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (prepared.where(F.col("split") == part) for part in ("train", "test"))
+    bundle, per_fold = fit_and_cross_validate(preset, train, folds, **params)
+    _write_by_model(per_fold, f"{out}/fold_metrics")
     fold_rows = [r.asDict() for r in per_fold.collect()]
     means = {}
     for m in FOLD_METRICS:
         vals = [r[m] for r in fold_rows]
         means[m] = None if any(v is None for v in vals) else sum(vals) / len(vals)
-    bundle = fit_preset(preset, train, **params)
     model_path = f"{out}/models/{preset}"
     bundle.save(spark, model_path)
-    predictions = score_rows(bundle, test).withColumn("model", F.lit(preset))
     pred_path = f"{out}/predictions"
-    (
-        predictions.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model")
-        .parquet(pred_path)
-    )
+    _write_by_model(score_rows(bundle, test).withColumn("model", F.lit(preset)), pred_path)
+    prepared.unpersist()
     written = spark.read.parquet(pred_path).where(F.col("model") == preset).select(
         "model", F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"),
         F.col("proba_heatwave").alias("score"),
