@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from canicule.llm.bpe import byte_characters
 from canicule.llm.storage import stored
@@ -58,15 +59,29 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def patient_tokenizer(path: str) -> Tokenizer:
+    """The vocabulary file's own library, which is slower but takes any text."""
+    return Tokenizer.from_file(path)
+
+
+def encode(path: str, text: str) -> np.ndarray:
+    """Ids of a text, whatever it holds."""
+    try:
+        return tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million blanks or line ends in a row are too many for the fast encoder's pattern
+        return np.array(patient_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenize_queues(docs: DataFrame, vocabulary: str, key: str, source: str, text: str, end: int) -> DataFrame:
     """Ids of every document with its queue and its place among the queue's tokens in the same partition."""
 
     def run(batches):
-        coder, part, sent = tokenizer(vocabulary), TaskContext.get().partitionId(), np.zeros(QUEUES, np.int64)
+        part, sent = TaskContext.get().partitionId(), np.zeros(QUEUES, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                ids = [np.append(coder.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end)) for t in rows.column("text").to_pylist()]
+                ids = [np.append(encode(vocabulary, t or ""), np.uint32(end)) for t in rows.column("text").to_pylist()]
                 queues, starts = rows.column("queue").to_pylist(), []
                 for q, x in zip(queues, ids):
                     starts.append(sent[q])

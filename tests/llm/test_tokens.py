@@ -47,6 +47,11 @@ def test_packing_places_every_token_once(spark):
         assert joined == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
 
 
+def test_packing_takes_very_long_runs_of_blanks():
+    text, plain = "a" + " " * 1_100_000 + "b", Tokenizer.from_file(BYTES)
+    assert packing.encode(BYTES, text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_source_by_its_share():
     totals = np.array([6000, 3000, 0, 1000])
     mix = np.zeros((40, 4))
