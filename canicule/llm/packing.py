@@ -33,8 +33,9 @@ from canicule.llm.storage import stored
 SEQUENCE = 2048
 QUANTUM = 256
 END_ID = 1
-#: Queues at most; sources beyond that many share queues by hash.
-QUEUES = 256
+#: Sources that have a queue of their own at most, the largest ones; the others share further queues by hash.
+OWN_QUEUES, SHARED_QUEUES = 256, 64
+QUEUES = OWN_QUEUES + SHARED_QUEUES
 #: Most rows (stored parts times queues) that are sent to every executor.
 BROADCAST_ROWS = 500_000
 #: How byte-level vocabularies of this kind split text before merging.
@@ -73,7 +74,18 @@ def encode(path: str, text: str) -> np.ndarray:
         return np.array(patient_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def tokenize_queues(docs: DataFrame, vocabulary: str, key: str, source: str, text: str, end: int) -> DataFrame:
+def assign_queues(docs: DataFrame) -> DataFrame:
+    """Add each document's ``queue``: one for each of the largest ``source`` values, of which null is one."""
+    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
+    largest = sizes.orderBy(F.desc("bytes"), "source").limit(OWN_QUEUES).collect()
+    kind = docs.schema["source"].dataType.simpleString()
+    own = docs.sparkSession.createDataFrame([(row.source, i) for i, row in enumerate(largest)], f"own_source {kind}, own int")
+    shared = OWN_QUEUES + F.pmod(F.xxhash64("source"), F.lit(SHARED_QUEUES))
+    joined = docs.join(F.broadcast(own), F.col("source").eqNullSafe(F.col("own_source")), "left")
+    return joined.select("doc", F.coalesce("own", shared).cast("int").alias("queue"), "text")
+
+
+def tokenize_queues(docs: DataFrame, vocabulary: str, end: int) -> DataFrame:
     """Ids of every document with its queue and its place among the queue's tokens in the same partition."""
 
     def run(batches):
@@ -99,9 +111,8 @@ def tokenize_queues(docs: DataFrame, vocabulary: str, key: str, source: str, tex
                     ["doc", "queue", "part", "start", "tokens", "ids"],
                 )
 
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("doc"), "queue", F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"doc {kind}, queue int, part int, start long, tokens long, ids binary")
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc {kind}, queue int, part int, start long, tokens long, ids binary")
 
 
 def turn_places(queue: int, turns: np.ndarray, totals: np.ndarray, quantum: int) -> np.ndarray:
@@ -163,8 +174,8 @@ def pack(
     """
     if quantum > sequence:
         raise ValueError("a turn must not be longer than a sequence")
-    queued = docs.withColumn("queue", F.pmod(F.xxhash64(F.col(source)), F.lit(QUEUES)).cast("int"))
-    tokens = stored(tokenize_queues(queued, vocabulary, key, source, text, end), "packing-tokens")
+    queued = assign_queues(docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), F.col(text).alias("text")))
+    tokens = stored(tokenize_queues(queued, vocabulary, end), "packing-tokens")
     parts = tokens.groupBy("queue", "part").agg(F.sum("tokens").alias("sent"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("queue", "part", F.coalesce(F.sum("sent").over(earlier), F.lit(0)).alias("offset"))

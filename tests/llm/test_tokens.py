@@ -52,6 +52,17 @@ def test_packing_takes_very_long_runs_of_blanks():
     assert packing.encode(BYTES, text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_every_sequence_mixes_sources_of_a_sorted_table(spark):
+    names = [None, *(f"src{i}" for i in range(30)), "openwebtext", "wiki"]
+    rows = [(40 * i + j, "word " * 30, name) for i, name in enumerate(names) for j in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    sources: dict[int, set] = {}
+    for r in packing.pack(docs, BYTES, quantum=16).collect():
+        sources.setdefault(r.sequence_id, set()).add(names[r.doc_id // 40])
+    assert len(sources) > 10
+    assert all(len(sources[i]) == len(names) for i in range(len(sources) - 1))
+
+
 def test_sequences_hold_every_source_by_its_share():
     totals = np.array([6000, 3000, 0, 1000])
     mix = np.zeros((40, 4))
