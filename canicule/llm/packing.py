@@ -31,7 +31,8 @@ from canicule.llm.bpe import byte_characters
 from canicule.llm.storage import stored
 
 SEQUENCE = 2048
-QUANTUM = 256
+#: Tokens of a turn, at least and at most.
+SHORT_TURN, LONG_TURN = 64, 256
 END_ID = 1
 #: Sources that have a queue of their own at most, the largest ones; the others share further queues by hash.
 OWN_QUEUES, SHARED_QUEUES = 256, 64
@@ -115,6 +116,17 @@ def tokenize_queues(docs: DataFrame, vocabulary: str, end: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc {kind}, queue int, part int, start long, tokens long, ids binary")
 
 
+def fair_quantum(totals: np.ndarray, sequence: int) -> int:
+    """Tokens of a turn, so short that every sequence has one of each source.
+
+    Sources with less than a short turn's share of a sequence don't count: they have
+    a turn in every few sequences.
+    """
+    room = totals * (sequence / max(int(totals.sum()), 1))
+    least = room[room >= SHORT_TURN].min(initial=LONG_TURN) if (room >= SHORT_TURN).any() else SHORT_TURN
+    return min(int(least), sequence)
+
+
 def turn_places(queue: int, turns: np.ndarray, totals: np.ndarray, quantum: int) -> np.ndarray:
     """Tokens that all queues have sent before the given turns of one queue.
 
@@ -162,7 +174,7 @@ def pack(
     text: str = "text",
     end: int = END_ID,
     sequence: int = SEQUENCE,
-    quantum: int = QUANTUM,
+    quantum: int | None = None,
     keep_ids: bool = True,
 ) -> DataFrame:
     """One row per piece of a document: where it starts, where it lies in which sequence, and (``keep_ids``) its ids.
@@ -170,9 +182,10 @@ def pack(
     Every token of every document lies in exactly one piece. All sequences are full
     but the last. A null or empty text is a document of the end id alone; a null
     source is a source of its own; an empty table gives an empty result. Repeated
-    rows are packed as often as they come. Other columns are ignored.
+    rows are packed as often as they come. Other columns are ignored. Without a
+    ``quantum``, the length of a turn follows from the sources' shares.
     """
-    if quantum > sequence:
+    if quantum is not None and quantum > sequence:
         raise ValueError("a turn must not be longer than a sequence")
     queued = assign_queues(docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), F.col(text).alias("text")))
     tokens = stored(tokenize_queues(queued, vocabulary, end), "packing-tokens")
@@ -183,6 +196,7 @@ def pack(
     for row in parts.groupBy("queue").agg(F.sum("sent").alias("sent"), F.count("*").alias("parts")).collect():  # one per queue
         totals[row.queue] = row.sent
         rows += row.parts
+    quantum = quantum or fair_quantum(totals, sequence)
     if rows <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)  # the tokens then stay where they are stored
 

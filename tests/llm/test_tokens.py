@@ -63,6 +63,14 @@ def test_every_sequence_mixes_sources_of_a_sorted_table(spark):
     assert all(len(sources[i]) == len(names) for i in range(len(sources) - 1))
 
 
+def test_every_sequence_has_a_turn_of_each_of_twenty_sources(spark):
+    rows = [(200 * i + j, "word " * 100, f"src{i}") for i in range(20) for j in range(200)]
+    sources: dict[int, set] = {}
+    for r in packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), BYTES, keep_ids=False).collect():
+        sources.setdefault(r.sequence_id, set()).add(r.doc_id // 200)
+    assert all(len(sources[i]) == 20 for i in range(len(sources) - 1))
+
+
 def test_sequences_hold_every_source_by_its_share():
     totals = np.array([6000, 3000, 0, 1000])
     mix = np.zeros((40, 4))
