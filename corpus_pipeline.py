@@ -19,9 +19,14 @@ from canicule.llm.storage import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letters in it) and fill in languages that aren't given."""
-    found = language.identify(docs, language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a language (no text, or no letters in it) and fill in languages that aren't given.
+
+    If no document has a language to learn from, those that aren't given stay null.
+    """
+    profiles = language.learn_profiles(docs)
+    # an empty profile still tells texts with letters from those without
+    found = language.identify(docs, profiles or {"": []}).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", F.expr("nullif(lang_pred, '')"))).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,12 @@
 import corpus_pipeline
 
 
+def test_documents_stay_where_no_language_is_given(spark, small_dir):
+    rows = [(1, "the cat", None), (2, "12 + 3", None), (3, None, None), (4, "", None), (5, "der Hund", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.keep_languages(spark, docs, small_dir).collect())) == [rows[0], rows[4]]
+
+
 def test_stages_keep_documents_and_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     counts = [docs.count()]
