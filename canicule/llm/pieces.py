@@ -11,6 +11,12 @@ piece of its rows once, with its first place; where it meets the same piece agai
 windows there repeat already. So even a passage that stands in a third of all rows
 reaches its group as one piece per block of rows. Only pieces that share a gram but
 differ have their symbols fetched and compared, which is a few percent of a text.
+
+A line that is shorter than a window and stands in many rows, each time with other text
+around it, would file a different piece of every such row under one gram. So grams that
+are frequent in a sample of the corpus come after all others: they file only windows
+that hold nothing rarer, and those are mostly equal. The sample affects the sizes of
+groups alone, as any order of grams brings equal windows together.
 """
 
 from __future__ import annotations
@@ -35,6 +41,10 @@ PLACE_BITS = np.uint64(22)
 PLACE = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
 #: Text bytes behind one group of pieces.
 GROUP_BYTES = 12 << 20
+#: The sample that tells frequent grams: one in SAMPLED stretches of STRETCH characters, in which they occur SEEN times.
+STRETCH, SAMPLED, SEEN = 1024, 2048, 16
+#: Leading bits of its hash that mark a gram as frequent; rarer ones that share them are marked too.
+MARK_BITS = 22
 FOUND = "doc long, start long, stop long"
 
 
@@ -88,14 +98,41 @@ def spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.cumsum(step)
 
 
-def cut(symbols: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int, gram: int) -> Iterator[Pieces]:
-    """The pieces of a batch of rows, block by block; ``offsets`` are the rows' bounds among the symbols."""
+def frequent_grams(docs: DataFrame, symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], gram: int) -> np.ndarray:
+    """Leading hash bits of the grams that are frequent in a sample of all texts."""
+
+    def hashes(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                data, offsets = symbols(batch.column(0).slice(at, SLICE))
+                start = np.arange(max(len(data) - gram + 1, 0))
+                row = np.searchsorted(offsets, start, side="right")
+                start = start[start + gram <= offsets[row]] if len(start) else start
+                found = range_hash(prefix_sums(data), start, start + gram)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+    stretches = F.sequence(F.lit(0), F.floor(F.octet_length("text") / STRETCH).cast("int"))
+    picked = F.filter(stretches, lambda i: F.pmod(F.xxhash64("doc", i), F.lit(SAMPLED)) == 0)
+    sample = docs.select("text", F.explode(picked).alias("i")).select(F.substring("text", F.col("i") * STRETCH + 1, F.lit(STRETCH)).alias("text"))
+    counted = sample.mapInArrow(hashes, "gram long").groupBy("gram").count().where(F.col("count") >= SEEN)
+    marks = counted.select(F.shiftrightunsigned("gram", 64 - MARK_BITS).alias("mark")).distinct()
+    return marks.toArrow().column("mark").to_numpy().astype(np.int32)
+
+
+def cut(symbols: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int, gram: int, frequent: np.ndarray | None = None) -> Iterator[Pieces]:
+    """The pieces of a batch of rows, block by block; ``offsets`` are the rows' bounds among the symbols.
+
+    ``frequent`` tells for each value of a hash's leading bits whether its grams come last.
+    """
     for low in range(0, max(len(symbols) - window + 1, 0), BLOCK):
         part = symbols[low : low + BLOCK + window - 1]
         sums = prefix_sums(part)
         at = np.arange(len(part) - gram + 1)
+        order = range_hash(sums, at, at + gram)
+        if frequent is not None:
+            order = (order >> np.uint64(1)) | (frequent[order >> np.uint64(64 - MARK_BITS)].astype(np.uint64) << np.uint64(63))
         # smallest hash, then leftmost: the low bits hold the gram's place, the high bits what windows are filed under
-        least = sliding_min((range_hash(sums, at, at + gram) & ~PLACE) | at.astype(np.uint64), window - gram + 1)
+        least = sliding_min((order & ~PLACE) | at.astype(np.uint64), window - gram + 1)
         ends = offsets[(offsets > low) & (offsets < low + len(part))] - low
         # no window reaches over the end of a row
         closed = np.zeros(len(least) + 1, np.int64)
@@ -173,14 +210,19 @@ def repeated_stretches(
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(max(1, -(-total // GROUP_BYTES)))
+    marks = frequent_grams(docs, symbols, gram)
 
     def deal(batches):
         """Hashes and places of the distinct pieces, for each group; what repeats within the block is settled."""
+        frequent = None
+        if len(marks):
+            frequent = np.zeros(1 << MARK_BITS, bool)
+            frequent[marks] = True
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 rows = batch.slice(at, SLICE)
                 keys = rows.column(0).to_numpy(zero_copy_only=False)
-                for pieces in cut(*symbols(rows.column(1)), keys, window, gram):
+                for pieces in cut(*symbols(rows.column(1)), keys, window, gram, frequent):
                     one, more, times = distinct(pieces)
                     again = more if keep_first else np.concatenate([more, one[times > 1]])
                     settled = join_stretches(pieces.doc[again], pieces.start[again], pieces.start[again] + pieces.size[again])

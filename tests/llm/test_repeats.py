@@ -22,9 +22,10 @@ def texts(alphabet: str, seed: int) -> list[tuple]:
     return [(i, t, "clash") for i, t in enumerate(rows)]
 
 
-@pytest.fixture(params=[1 << 10, 12 << 20])
+@pytest.fixture(params=[(1 << 10, 1), (12 << 20, 1), (12 << 20, 2048)])
 def group_bytes(request, monkeypatch):
-    monkeypatch.setattr(pieces, "GROUP_BYTES", request.param)
+    monkeypatch.setattr(pieces, "GROUP_BYTES", request.param[0])
+    monkeypatch.setattr(pieces, "SAMPLED", request.param[1])
 
 
 def test_suffix_order_matches_sorting():
@@ -65,6 +66,21 @@ def test_repeated_passages_go(spark, group_bytes):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == want
 
 
+def test_frequent_line_does_not_fill_one_group(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(pieces, "SAMPLED", 1, raising=False)
+    r = random.Random(3)
+    other = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(120))
+    line = other()[:60]
+    docs = spark.createDataFrame([(i, other() + line + other()) for i in range(3000)], "doc long, text string")
+
+    def group_size(found, _single, _window):
+        return np.zeros(1, np.int64), np.zeros(1, np.int64), np.array([len(found.symbols)])
+
+    sizes = pieces.repeated_stretches(docs, suffixes.text_bytes, 100, 32, True, group_size)
+    assert max((row.stop for row in sizes.collect()), default=0) < 60_000
+
+
 @pytest.mark.parametrize("block_docs", [1024, 20])
 def test_near_duplicates_match_all_pairs(spark, block_docs):
     r = random.Random(5)
