@@ -159,7 +159,8 @@ def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     starts anywhere else, in the same document or another; all its copies go. Passages
     are judged on the input. Returns ``kept`` (words joined by a blank), ``n_words`` and
     ``n_removed`` beside all columns of the input but those of the same names. A null
-    text has no words; short texts lose nothing. Keys must be distinct.
+    text has no words; short texts lose nothing. Rows with a null key keep all words and
+    count as no copy. Other keys must be distinct.
     """
     docs = docs.drop("kept", "n_words", "n_removed")
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))

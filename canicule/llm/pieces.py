@@ -202,12 +202,13 @@ def repeated_stretches(
 ) -> DataFrame:
     """Stretches (doc, start, stop) of symbols that lie in repeated windows.
 
-    ``docs`` has ``doc`` and ``text``. With ``keep_first`` the first occurrence of a
+    ``docs`` has ``doc`` (long) and ``text``; rows without a ``doc`` take no part. With ``keep_first`` the first occurrence of a
     window doesn't count as repeated. ``search`` gets the distinct pieces of a group
     that share their filing gram with another one, a mask of those not yet known to be
     repeated as a whole, and the window, and returns the stretches of the pieces' first
     occurrences that repeat in some other piece.
     """
+    docs = docs.where(F.col("doc").isNotNull())
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(max(1, -(-total // GROUP_BYTES)))
     marks = frequent_grams(docs, symbols, gram)

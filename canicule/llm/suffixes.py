@@ -175,7 +175,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     and never reach over a document's end. Returns ``kept`` (binary, as a cut may fall
     inside a character), ``n_bytes``, ``n_removed`` and ``spans`` (start and stop of
     each removed stretch) beside all columns of the input but those of the same names.
-    A null text is empty; empty and short texts lose nothing. Keys must be distinct.
+    A null text is empty; empty and short texts lose nothing. Rows with a null key stay
+    whole and count as no earlier copy. Other keys must be distinct.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "spans")
     found = repeated_bytes(docs, key, text, window)
