@@ -97,11 +97,11 @@ def link_vectors(df: DataFrame, threshold: float = THRESHOLD, *, key: str = "vec
 
     Vectors link if their labels are equal and not null and their cosine in double
     precision is at least ``threshold``. Null and zero vectors, and those with null or
-    non-finite components, have no links and stay. Keys must be distinct; vectors of
-    different lengths never link. Columns besides key, vector and label are ignored.
+    non-finite components or a null key, have no links and stay. Other keys must be
+    distinct; vectors of different lengths never link. Columns besides key, vector and label are ignored.
     """
     norm = F.sqrt(F.aggregate(F.col(vector), F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    fine = F.col(label).isNotNull() & F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False))
+    fine = F.col("id").isNotNull() & F.col(label).isNotNull() & F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False))
     rows = df.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("v"), norm.alias("norm"))
     rows = rows.withColumn("fine", fine)
     rows = rows.withColumn("same", F.when(F.col("fine"), F.struct(F.xxhash64("label", "v"), F.hash("v"), F.size("v"))))
@@ -182,7 +182,7 @@ def link_vectors(df: DataFrame, threshold: float = THRESHOLD, *, key: str = "vec
         F.col("id").alias(key),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"),
+        F.coalesce("component", "id").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 

@@ -54,6 +54,12 @@ def test_links_equal_all_cosines(spark, rows, cell_rows):
     assert all(r.kept == (r.component_id == r.vec_id) for r in found)
 
 
+def test_vectors_without_a_key_have_no_links(spark):
+    rows = [(None, [1.0, 0.0], 0, ""), (None, [1.0, 0.01], 0, ""), (1, [1.0, 0.02], 0, ""), (2, [1.0, 0.03], 0, "")]
+    found = neardup_vectors.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (None, 0, None, True)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert topk.top_k(none, none).collect() == []
