@@ -16,6 +16,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 
 import pyarrow as pa
@@ -91,6 +92,13 @@ def http_field(header: bytes, name: str) -> str | None:
     return None
 
 
+def item_number(header: bytes, name: str) -> int | None:
+    """The crawl's number of a page; null if the field is missing or holds no 64-bit integer."""
+    value = http_field(header, name) or ""
+    number = int(value) if re.fullmatch("-?[0-9]{1,19}", value) else None
+    return number if number is not None and -(2**63) <= number < 2**63 else None
+
+
 def convert_records(archives: DataFrame, item_field: str) -> DataFrame:
     """The records of ARC archives with everything that WARC asks for.
 
@@ -106,12 +114,11 @@ def convert_records(archives: DataFrame, item_field: str) -> DataFrame:
                 for offset, fields, block in read_arc(content.as_py() or b""):
                     url, kind = fields["url"], fields["content-type"]
                     header, payload = split_http(block)
-                    number = http_field(header, item_field)
                     what = "warcinfo" if url.startswith("filedesc:") else "response" if header else "resource"
                     rows.append((
                         f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{offset}')}", what, url,
                         warc_date(fields["archive-date"]), fields["ip-address"], kind,
-                        int(number) if number and number.isdigit() else None, header, payload, len(payload),
+                        item_number(header, item_field), header, payload, len(payload),
                         hashlib.sha256(payload).hexdigest(),
                     ))
                     size += len(block)
@@ -214,13 +221,12 @@ def read_warc(spark: SparkSession, path: str, item_field: str) -> DataFrame:
                     if (kind := fields["warc-type"]) not in ("response", "revisit"):
                         continue
                     header, payload = split_http(block)
-                    number = http_field(header, item_field)
                     if kind == "revisit":
                         size, digest = int(http_field(header, "Content-Length") or 0), fields["warc-payload-digest"].partition(":")[2]
                     else:
                         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
                     rows.append((
-                        fields["warc-record-id"].strip("<>"), int(number) if number else None, size, digest, kind,
+                        fields["warc-record-id"].strip("<>"), item_number(header, item_field), size, digest, kind,
                         fields.get("warc-refers-to", "").strip("<>") or None,
                     ))
                 columns, kinds = list(zip(*rows)) or [()] * 6, [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]

@@ -11,11 +11,11 @@ V1 = "URL IP-address Archive-date Content-type Archive-length"
 V2 = "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"
 
 
-def arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
+def arc(version: int, pages: list[tuple[int | None, bytes]]) -> bytes:
     head = f"{version} 0 made-up\n{V1 if version == 1 else V2}\n".encode()
     out = [f"filedesc://t{version}.arc 0.0.0.0 20200101000000 text/plain {len(head)}\n".encode(), head, b"\n"]
     for number, body in pages:
-        block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\nX-Number: %d\r\n\r\n" % (len(body), number) + body
+        block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\nX-Number: %s\r\n\r\n" % (len(body), str(number).encode()) + body
         extra = " 200 - - 0 t2.arc" if version == 2 else ""
         out += [f"http://t/a page {number} 192.0.2.1 20200102 text/html{extra} {len(block)}\n".encode(), block, b"\n"]
     return b"".join(out)
@@ -34,6 +34,12 @@ def test_round_trip_with_revisits(spark):
         assert (row.record_type, row.refers_to) == (("revisit", 3) if number in (5, 9) else ("response", None))
 
 
+def test_pages_without_a_number_are_converted(spark):
+    files = spark.createDataFrame([("t1.arc", arc(1, [(None, b"one"), (-4, b"two")]))], "path string, content binary")
+    found = archives.convert_archives(files, scratch_path(spark, "warc"), "X-Number").collect()
+    assert {(r.item, r.payload_digest) for r in found} == {(n, hashlib.sha256(b).hexdigest()) for n, b in ((None, b"one"), (-4, b"two"))}
+
+
 def test_broken_archives_are_reported():
     with pytest.raises(ValueError, match="declares"):
         list(archives.read_arc(arc(1, [(1, b"x" * 50)])[:-20]))
