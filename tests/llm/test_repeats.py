@@ -69,15 +69,15 @@ def test_repeated_passages_go(spark, group_bytes):
 @pytest.mark.parametrize("operator, removed", [(suffixes.remove_repeats, [0, 1]), (fmindex.remove_passages, [1, 1])])
 def test_rows_without_a_key_leave_others_as_they_are(spark, operator, removed):
     text = " ".join(f"w{i}" for i in range(60))
-    parts = [spark.createDataFrame([(None, text, ""), (key, text, "")], SCHEMA).coalesce(1) for key in (1, 2)]
-    found = operator(parts[0].union(parts[1])).collect()
-    assert sorted((r.doc_id or 0, int(r.n_removed > 0)) for r in found) == [(0, 0), (0, 0), (1, removed[0]), (2, removed[1])]
+    rows = [(None, text, ""), (1, text, ""), *((i, "", "") for i in range(10, 310)), (None, text, ""), (2, text, "")]
+    found = operator(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, int(r.n_removed > 0)) for r in found if (r.doc_id or 0) < 10) == [(0, 0), (0, 0), (1, removed[0]), (2, removed[1])]
 
 
 def test_frequent_line_does_not_fill_one_group(spark, monkeypatch):
     monkeypatch.setattr(pieces, "GROUP_BYTES", 10_000)
     monkeypatch.setattr(pieces, "SAMPLED", 1, raising=False)
-    r = random.Random(3)
+    r = random.Random(4)
     other = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(120))
     line = other()[:60]
     docs = spark.createDataFrame([(i, other() + line + other()) for i in range(3000)], "doc long, text string")
