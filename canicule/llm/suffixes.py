@@ -167,7 +167,7 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     return repeated_stretches(rows, text_bytes, window, min(GRAM, window // 2), True, repeated_in_bucket)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, *, as_text: bool = False) -> DataFrame:
     """Every document with the bytes left after removing those covered by a repeated string.
 
     A string of ``window`` bytes is a repeat if it also starts earlier: in a document
@@ -175,6 +175,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     and never reach over a document's end. Returns ``kept`` (binary, as a cut may fall
     inside a character), ``n_bytes``, ``n_removed`` and ``spans`` (start and stop of
     each removed stretch) beside all columns of the input but those of the same names.
+    With ``as_text``, ``kept`` is a string, and what a cut leaves of a character goes too.
     A null text is empty; empty and short texts lose nothing. Rows with a null key stay
     whole and count as no earlier copy. Other keys must be distinct.
     """
@@ -183,7 +184,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     spans_ = found.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list(F.struct("start", "stop")).alias("__found"))
     joined = docs.join(spans_, F.col(key).cast("long") == F.col("__doc"), "left")
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>")
     def cut(texts, stretches):
         import pandas as pd
 
@@ -200,10 +201,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 parts.append(data[at:a])
                 at = b
             kept = b"".join([*parts, data[at:]])
-            rows.append((kept, len(data), len(data) - len(kept), [{"start": a, "stop": b} for a, b in joined_]))
+            whole = kept.decode("utf-8", "ignore") if as_text else kept
+            rows.append((whole, len(data), len(data) - len(kept), [{"start": a, "stop": b} for a, b in joined_]))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "spans"])
 
-    return joined.withColumn("__cut", cut(F.col(text), "__found")).select(*[F.col(f"`{c}`") for c in docs.columns], "__cut.*")
+    # one Python step however many of its columns are used, also in a later filter
+    once = cut.asNondeterministic()
+    return joined.withColumn("__cut", once(F.col(text), "__found")).select(*[F.col(f"`{c}`") for c in docs.columns], "__cut.*")
 
 
 def dedup_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
