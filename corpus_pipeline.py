@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import PandasUDFType
 
 from canicule.llm import jaccard, language, packing, suffixes
 from canicule.llm.storage import stored
 
+#: Columns that the removal of repeats adds; the documents' own columns of these names are put aside for it.
+RESULTS = ("kept", "n_bytes", "n_removed", "spans")
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language (no text, or no letters in it) and fill in languages that aren't given.
@@ -30,28 +32,30 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents, keep the one with the smallest id."""
-    groups = jaccard.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near-duplicate documents, keep the one with the smallest id.
 
+    Documents without an id belong to no group and stay, as do those without text.
+    """
+    groups = jaccard.near_duplicates(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut byte strings of 100 or more that stand earlier in the corpus; documents left without text go."""
-    cut = suffixes.remove_repeats(docs)
-    # a cut can fall inside a character, whose remaining bytes then go too
-    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text"))
-    left = cut.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut byte strings of 100 or more that stand earlier in the corpus; documents left without text go.
 
-def whole_characters(column: str) -> Column:
-    """Text of a binary column, without bytes that are no whole character."""
-    decode = F.pandas_udf(lambda data: data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore")), "string", PandasUDFType.SCALAR)
-    return decode(column)
+    ``n_chars`` is counted anew where the table has it. Documents without an id stay whole.
+    """
+    cut = suffixes.remove_repeats(docs.withColumns({f"__{c}": F.col(c) for c in RESULTS if c in docs.columns}), as_text=True)
+    left = cut.where((F.col("n_removed") == 0) | (F.trim("kept") != ""))
+    columns = {c: F.col(f"__{c}" if c in RESULTS else f"`{c}`") for c in docs.columns}
+    columns["text"] = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 2048, mixed by source."""
+    """Token ids of all documents in sequences of 2048, mixed by source; a null text is packed as an empty one."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
