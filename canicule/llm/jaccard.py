@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from canicule.llm.components import components, local_roots
 from canicule.llm.storage import stored
 from canicule.llm.texthash import mix, prefix_sums, range_hash, text_bytes, word_bounds
+from canicule.llm.workers import lean
 
 SHINGLE = 5
 THRESHOLD = 80
@@ -64,6 +65,7 @@ def cells(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     """Set size, a 128-bit digest of the set and the cells of each document; digest and cells are null for empty sets."""
 
+    @lean
     def run(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
@@ -153,6 +155,7 @@ def near_duplicates(
     sizes = regions.groupBy("component").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
     members = regions.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("region"), "blocks")
 
+    @lean
     def gather(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
@@ -176,6 +179,7 @@ def near_duplicates(
         "doc", "region", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "shingles"
     )
 
+    @lean
     def join(group: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         order = sorted(range(len(parts)), key=lambda i: group["doc"].iat[i])

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canicule.llm.workers import lean
+
 #: N-grams kept of each language and each document.
 PROFILE = 400
 #: Letters are told apart by their code point modulo this prime, which keeps all alphabets of one text distinct.
@@ -68,6 +70,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     driver: ``size`` numbers for each language.
     """
 
+    @lean
     def count(batches):
         for batch in batches:
             langs, owner = np.unique(np.array(batch.column(1).to_pylist(), object).astype(str), return_inverse=True)
@@ -129,6 +132,7 @@ def identify(df: DataFrame, profiles: dict[str, list[int]], text: str = "text")
     df = df.drop("lang_pred", "score")
 
     @F.pandas_udf("lang_pred string, score double")
+    @lean
     def predict(column):
         import pandas as pd
 

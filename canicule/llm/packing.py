@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from canicule.llm.bpe import byte_characters
 from canicule.llm.storage import stored
+from canicule.llm.workers import lean
 
 SEQUENCE = 2048
 #: Tokens of a turn, at least and at most.
@@ -89,6 +90,7 @@ def assign_queues(docs: DataFrame) -> DataFrame:
 def tokenize_queues(docs: DataFrame, vocabulary: str, end: int) -> DataFrame:
     """Ids of every document with its queue and its place among the queue's tokens in the same partition."""
 
+    @lean
     def run(batches):
         part, sent = TaskContext.get().partitionId(), np.zeros(QUEUES, np.int64)
         for batch in batches:
@@ -200,6 +202,7 @@ def pack(
     if rows <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)  # the tokens then stay where they are stored
 
+    @lean
     def run(batches):
         for batch in batches:
             columns = [batch.column(n).to_pylist() for n in ("queue", "start", "offset", "tokens", "ids")]

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from canicule.llm.storage import stored
 from canicule.llm.texthash import prefix_sums, range_hash, sliding_min
+from canicule.llm.workers import lean
 
 #: Rows that a task handles at once, and symbols; longer texts are cut in overlapping blocks.
 SLICE = 256
@@ -213,6 +214,7 @@ def repeated_stretches(
     groups = int(max(1, -(-total // GROUP_BYTES)))
     marks = frequent_grams(docs, symbols, gram)
 
+    @lean
     def deal(batches):
         """Hashes and places of the distinct pieces, for each group; what repeats within the block is settled."""
         frequent = None
@@ -238,6 +240,7 @@ def repeated_stretches(
                         ["grp", "packed", "settled"],
                     )
 
+    @lean
     def compare(table: pa.Table) -> pa.Table:
         """Stretches of pieces that stand elsewhere as a whole, and the pieces whose symbols have to be compared."""
         found = [np.frombuffer(s, np.int64).reshape(3, -1) for s in table.column("settled").to_pylist() if s]
@@ -256,6 +259,7 @@ def repeated_stretches(
         columns = [np.concatenate(c).astype(np.int64) for c in zip((doc, start, stop, none, none), asked)]
         return pa.table(dict(zip(("doc", "start", "stop", "file", "times"), columns)))
 
+    @lean
     def fetch(batches):
         """The symbols of the asked pieces, packed for each group."""
         for batch in batches:
@@ -272,6 +276,7 @@ def repeated_stretches(
                 numbers, packed = by_group(pieces, groups)
                 yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], ["grp", "packed"])
 
+    @lean
     def resolve(table: pa.Table) -> pa.Table:
         pieces = Pieces.unpack(table.column("packed").to_pylist())
         columns = join_stretches(*search(pieces, pieces.content == 1, window))
