@@ -26,7 +26,7 @@ PROFILE = 400
 LETTERS = 1021
 UNKNOWN = "und"
 #: Documents handled at once.
-SLICE = 512
+SLICE = 128
 
 
 @lru_cache(maxsize=1)
@@ -144,7 +144,9 @@ def identify(df: DataFrame, profiles: dict[str, list[int]], text: str = "text")
             scores.append(found[1])
         return pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores or [np.zeros(0)])})
 
-    return df.withColumn("__found", predict(F.col(text))).select(*df.columns, "__found.lang_pred", "__found.score")
+    # a later filter must not have it done twice
+    once = predict.asNondeterministic()
+    return df.withColumn("__found", once(F.col(text))).select(*df.columns, "__found.lang_pred", "__found.score")
 
 
 def held_out(key: str = "doc_id"):
