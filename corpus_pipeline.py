@@ -18,6 +18,13 @@ from canicule.llm.storage import stored
 
 #: Columns that the removal of repeats adds; the documents' own columns of these names are put aside for it.
 RESULTS = ("kept", "n_bytes", "n_removed", "spans")
+#: Bytes of text in one batch for a Python step.
+BATCH_BYTES = 4 << 20
+
+
+def hand_over_in_parts(spark: SparkSession) -> None:
+    """Give texts to Python steps in small batches: with the default size, each step of a task holds over 100 MB of text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +32,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If no document has a language to learn from, those that aren't given stay null.
     """
+    hand_over_in_parts(spark)
     profiles = language.learn_profiles(docs)
     # an empty profile still tells texts with letters from those without
     found = language.identify(docs, profiles or {"": []}).where(F.col("lang_pred") != language.UNKNOWN)
@@ -36,6 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without an id belong to no group and stay, as do those without text.
     """
+    hand_over_in_parts(spark)
     groups = jaccard.near_duplicates(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -45,6 +54,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` is counted anew where the table has it. Documents without an id stay whole.
     """
+    hand_over_in_parts(spark)
     cut = suffixes.remove_repeats(docs.withColumns({f"__{c}": F.col(c) for c in RESULTS if c in docs.columns}), as_text=True)
     left = cut.where((F.col("n_removed") == 0) | (F.trim("kept") != ""))
     columns = {c: F.col(f"__{c}" if c in RESULTS else f"`{c}`") for c in docs.columns}
@@ -56,6 +66,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 2048, mixed by source; a null text is packed as an empty one."""
+    hand_over_in_parts(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
