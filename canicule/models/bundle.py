@@ -20,7 +20,6 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     LinearSVCModel,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
@@ -31,9 +30,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canicule.models.boosting import BoostedTrees
+
 MEMBER_CLASSES = {
     "random_forest": RandomForestClassificationModel,
-    "boosted_trees": GBTClassificationModel,
+    "boosted_trees": BoostedTrees,
     "logistic": LogisticRegressionModel,
     "linear_svm": LinearSVCModel,
     "mlp": MultilayerPerceptronClassificationModel,

@@ -5,16 +5,15 @@ and returns a ``ClassifierBundle``. Hyperparameters default to the experiment
 presets; none of the fits collects training rows to the driver: only model
 parameters and one-row statistics come back.
 
-Trees and linear models are MLlib's own; where it works differently from the usual
-single-machine method (binned tree splits, first-order boosting), the function says so.
-Networks are trained by ``canicule.models.networks``.
+The forest and the linear models are MLlib's own; where it works differently from the
+usual single-machine method (binned tree splits), the function says so. Boosted trees are
+grown by ``canicule.models.boosting``, networks by ``canicule.models.networks``.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canicule import settings as S
+from canicule.models.boosting import fit_boosted
 from canicule.models.bundle import ClassifierBundle, Scaler, assemble
 from canicule.models.networks import fit_networks
 from canicule.operators.features import class_weights
@@ -61,20 +61,21 @@ def fit_random_forest(train: DataFrame, features=S.LOCAL_FEATURES, trees: int =
     return ClassifierBundle("random_forest", list(features), [model])
 
 
-def fit_boosted_trees(train: DataFrame, features=S.LOCAL_FEATURES, rounds: int = 120, depth: int = 5,
-                      rate: float = 0.1, sampling: float = 0.9, seed: int = S.SEED) -> ClassifierBundle:
-    """Gradient-boosted trees with log loss, row and feature sampling, row weight = area weight.
+def fit_boosted_trees(train: DataFrame, features=S.LOCAL_FEATURES, **params) -> ClassifierBundle:
+    """Gradient-boosted trees with log loss, row and feature sampling, row weight = area weight."""
+    return fit_boosted_trees_by_fold(train.withColumn("fold", F.lit(1)), 0, features, **params)[0]
 
-    MLlib boosts with first-order steps and samples features per node.
-    """
-    rows = _labelled(train).withColumn("weight", F.col("areal_weight"))
-    x = assemble(rows, features, None)
-    model = GBTClassifier(
-        maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=sampling,
-        featureSubsetStrategy=str(sampling), lossType="logistic", seed=seed, weightCol="weight",
-        labelCol="label", featuresCol="features",
-    ).fit(x)
-    return ClassifierBundle("boosted_trees", list(features), [model])
+
+def fit_boosted_trees_by_fold(train: DataFrame, k: int, features=S.LOCAL_FEATURES, rounds: int = 120, depth: int = 5,
+                              rate: float = 0.1, sampling: float = 0.9, seed: int = S.SEED) -> list[ClassifierBundle]:
+    """The bundle fitted on all rows, then one for each ``fold`` 1 to k without its rows, all grown side by side."""
+    rows = train.select(
+        *features, "fold", F.xxhash64(*KEY).alias("key"), F.col(LABEL).cast("double").alias("y"),
+        F.col("areal_weight").cast("double").alias("w"),
+    )
+    models = fit_boosted(rows, list(features), list(range(k + 1)), rounds=rounds, depth=depth, rate=rate,
+                         row_share=sampling, feature_share=sampling, seed=seed)
+    return [ClassifierBundle("boosted_trees", list(features), [m]) for m in models]
 
 
 def fit_logistic(train: DataFrame, features=S.LOCAL_FEATURES, c: float = 1.0, iterations: int = 400) -> ClassifierBundle:
@@ -163,3 +164,6 @@ PRESETS = {
     "mlp": fit_mlp,
     "mlp_ensemble": fit_mlp_ensemble,
 }
+
+#: Presets that fit all folds of a cross-validation in the same jobs: (rows with ``fold``, number of folds) -> bundles.
+FOLD_PRESETS = {"boosted_trees": fit_boosted_trees_by_fold}

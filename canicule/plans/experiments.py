@@ -3,8 +3,9 @@
 ``run_experiment`` is the whole job: five shuffled folds over the training rows with
 per-fold metrics and their means, the refit on all of them, the saved bundle, test
 predictions written partitioned by model, and test metrics with the confusion matrix.
-``experiment_<preset>(spark, data_dir)`` only fits the preset on all training rows and
-returns its test predictions.
+``experiment_<preset>(spark, data_dir)`` runs it and returns the written test predictions;
+for the forest and the calibrated linear model, whose folds take much longer, it only fits
+the preset on all training rows and scores the test rows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from canicule import settings as S
 from canicule.models.bundle import ClassifierBundle
-from canicule.models.classifiers import PRESETS
+from canicule.models.classifiers import FOLD_PRESETS, PRESETS
 from canicule.operators import metrics
 from canicule.operators.splits import assign_folds
 from canicule.plans.evaluation import FOLD_METRICS, fold_metrics
 from canicule.plans.preparation import prepared_local
-from canicule.session import parallel_map
+from canicule.session import parallel_map, scratch_path
 
 KEY = list(S.OBSERVATION_KEY)
 PREDICTION_COLUMNS = [*KEY, "y_heatwave", "pred_heatwave", "proba_heatwave"]
@@ -43,13 +44,20 @@ def score_rows(bundle: ClassifierBundle, rows: DataFrame) -> DataFrame:
     return bundle.transform(rows).select(*PREDICTION_COLUMNS)
 
 
-def experiment_predictions(spark: SparkSession, data_dir: str, preset: str, **params) -> DataFrame:
+def fitted_predictions(spark: SparkSession, data_dir: str, preset: str, **params) -> DataFrame:
+    """Test predictions of the preset fitted on all training rows, without folds or saved outputs."""
     train, test = split_rows(spark, data_dir)
     return score_rows(fit_preset(preset, train, **params), test)
 
 
+def experiment_predictions(spark: SparkSession, data_dir: str, preset: str, **params) -> DataFrame:
+    """Test predictions as written by the whole experiment, whose outputs go to a fresh shared folder."""
+    report = run_experiment(spark, data_dir, preset, scratch_path(spark, f"experiment-{preset}"), **params)
+    return spark.read.parquet(report.predictions_path).where(F.col("model") == preset).select(*PREDICTION_COLUMNS)
+
+
 def experiment_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment_predictions(spark, data_dir, "random_forest")
+    return fitted_predictions(spark, data_dir, "random_forest")
 
 
 def experiment_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +69,7 @@ def experiment_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_calibrated_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment_predictions(spark, data_dir, "calibrated_svm")
+    return fitted_predictions(spark, data_dir, "calibrated_svm")
 
 
 def experiment_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,10 @@ def fit_and_cross_validate(preset: str, train: DataFrame, k: int = 5, seed: int
     are evaluated in one grouped job.
     """
     folded = assign_folds(train, KEY, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    bundle, *others = parallel_map(lambda fold: fit_preset(preset, folded.where(F.col("fold") != fold), **params), range(k + 1), k + 1)
+    if preset in FOLD_PRESETS:
+        bundle, *others = FOLD_PRESETS[preset](folded, k, **params)
+    else:
+        bundle, *others = parallel_map(lambda fold: fit_preset(preset, folded.where(F.col("fold") != fold), **params), range(k + 1), k + 1)
     scored = [
         other.transform(folded.where(F.col("fold") == fold)).select(
             F.lit(preset).alias("model"), "fold", F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"),
