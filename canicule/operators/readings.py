@@ -133,21 +133,16 @@ def revision_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_readings(feed: DataFrame) -> DataFrame:
-    """Readings that arrive after a newer or equal step of their cell was already issued.
+def with_newest_before(readings: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Add ``newest_before``: the largest step of the same cell among readings taken earlier (null for the first).
 
-    Readings are taken in (issued_at, source_file, time_index) order. The
-    running maximum of earlier time steps is computed in two levels so no task
-    holds all readings of a busy cell: a running maximum inside each
-    (cell, issue day) partition, plus the maximum over the cell's earlier
-    issue days from a small per-day table.
+    ``readings`` are distinct and taken in (issued_at, source_file, time_index) order. The
+    running maximum is computed in two levels so no task holds all readings of a busy cell:
+    a running maximum inside each (cell, issue day) partition, plus the maximum over the
+    cell's earlier issue days from a small per-day table.
     """
-    key = ["cell_id", "time_index", "issued_at", "source_file"]
-    readings = (
-        feed.select(*key)
-        .distinct()
-        .withColumn("issue_day", F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)))
-    )
+    key = ["time_index", "cell_id", "issued_at", "source_file"]
+    readings = readings.withColumn("issue_day", F.floor(F.unix_micros("issued_at") / F.lit(86_400_000_000)))
     per_day = readings.groupBy("cell_id", "issue_day").agg(F.max("time_index").alias("day_max"))
     before_day = per_day.withColumn(
         "prior_days_max",
@@ -165,19 +160,14 @@ def late_readings(feed: DataFrame) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, -1)
         ),
     )
-    joined = within.join(before_day, ["cell_id", "issue_day"], "left")
     newest = F.greatest(F.col("prior_in_day"), F.col("prior_days_max"))
-    return (
-        joined.withColumn("newest_before", newest)
-        .where(F.col("newest_before") >= F.col("time_index"))
-        .select(
-            "time_index",
-            "cell_id",
-            "issued_at",
-            "source_file",
-            F.col("newest_before").cast("int").alias("newest_before"),
-        )
-    )
+    return within.join(before_day, ["cell_id", "issue_day"], "left").select(*key, *(carried or []), newest.cast("int").alias("newest_before"))
+
+
+def late_readings(feed: DataFrame) -> DataFrame:
+    """Readings that arrive after a newer or equal step of their cell was already issued."""
+    readings = feed.select("time_index", "cell_id", "issued_at", "source_file").distinct()
+    return with_newest_before(readings).where(F.col("newest_before") >= F.col("time_index"))
 
 
 def validate_deliveries(feed: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from canicule import settings as S
 from canicule.functions.timeaxis import decode_day_offset as _decode_day_offset
 from canicule.functions.timeaxis import decode_time_axis as _decode_time_axis
 from canicule.operators import grid, observations, readings
+from canicule.session import scratch_path
 from canicule.sources.tables import (
     GridInputs,
     read_feed,
@@ -24,6 +25,7 @@ from canicule.sources.tables import (
     read_monthly_normals,
     read_time_axis,
 )
+from canicule.streaming.stored import current_values, merge_deliveries
 
 
 def observation_table(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
@@ -75,8 +77,15 @@ def run_extraction(spark: SparkSession, data_dir: str, output_dir: str) -> Extra
 
 
 def upsert_current_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current value per (time_index, cell_id): newest issue wins; n_rows counts every row."""
-    return readings.current_readings(read_feed(spark, data_dir))
+    """The feed merged into a fresh stored table: newest issue wins per (time_index, cell_id); n_rows counts every row."""
+    return merge_feed(spark, data_dir, scratch_path(spark, "current-values"))
+
+
+def merge_feed(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merge the feed's deliveries into the stored current-value table and return it; known deliveries change nothing."""
+    merge_deliveries(read_feed(spark, data_dir), table_dir)
+    stored = current_values(spark, table_dir)
+    return readings.current_readings(read_feed(spark, data_dir)) if stored is None else stored
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
