@@ -1,5 +1,6 @@
 """Results-folder evaluation: reference SQL on the small tables and hand-worked cases."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,29 @@ def test_compare_models_writes_leaderboards(spark, small_dir, tmp_path):
 def test_diagnostics_report_has_every_table(spark, small_dir):
     tables = {r.table for r in V.diagnostics_report(spark, small_dir).select("table").distinct().collect()}
     assert {"confusion_matrix", "class_report", "score_histogram", "cv_spread"} <= tables
+
+
+def test_curves_over_many_score_ranges(spark):
+    """More distinct scores than ranges, with ties, and a group of one class; compared with plain running sums."""
+    r = np.random.default_rng(1)
+    rows = [("a", int(r.random() < s), float(s)) for s in np.round(r.random(3000) ** 3, 3)] + [("b", 1, 0.5), ("b", 1, 0.25)]
+    df = spark.createDataFrame(rows, "model string, y_true int, score double").repartition(4)
+    truth, score = (np.array([x[i] for x in rows[:3000]]) for i in (1, 2))
+    distinct = np.unique(score)[::-1]
+    tp, fp = (np.array([((score >= s) & (truth == y)).sum() for s in distinct]) for y in (1, 0))
+    P, N = tp[-1], fp[-1]
+    area = np.trapezoid(np.append(0, tp) / P, np.append(0, fp) / N)
+
+    assert {x.model: x.roc_auc for x in metrics.roc_auc(df, ["model"]).collect()} == {"a": pytest.approx(area), "b": None}
+    curve = metrics.roc_curve(df, ["model"]).orderBy("point").collect()
+    assert [x.point for x in curve] == list(range(len(curve)))
+    assert all(x.auc == pytest.approx(area) for x in curve)
+    assert np.trapezoid([x.tpr for x in curve], [x.fpr for x in curve]) == pytest.approx(area)
+    steps = np.diff([x.fpr * N for x in curve]), np.diff([x.tpr * P for x in curve])
+    assert (np.abs(steps[0][1:] * steps[1][:-1] - steps[0][:-1] * steps[1][1:]) > 0.5).all()
+
+    found = metrics.pr_curve(df.where("model = 'a'"), ["model"]).where("threshold is not null").orderBy(F.desc("threshold")).collect()
+    last = int(np.argmax(tp == P)) + 1
+    assert [(x.threshold, x.recall) for x in found] == [(s, pytest.approx(t / P)) for s, t in zip(distinct[:last], tp)]
+    precision = {x.model: x.average_precision for x in metrics.average_precision(df, ["model"]).collect()}
+    assert precision == {"a": pytest.approx((np.diff(np.append(0, tp)) / P * tp / (tp + fp)).sum()), "b": pytest.approx(1.0)}
