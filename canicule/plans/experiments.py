@@ -4,8 +4,8 @@
 per-fold metrics and their means, the refit on all of them, the saved bundle, test
 predictions written partitioned by model, and test metrics with the confusion matrix.
 ``experiment_<preset>(spark, data_dir)`` runs it and returns the written test predictions;
-for the forest and the calibrated linear model, whose folds take much longer, it only fits
-the preset on all training rows and scores the test rows.
+for the forest, the calibrated linear model and the two-layer network, whose folds take much
+longer, it only fits the preset on all training rows and scores the test rows.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def experiment_calibrated_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment_predictions(spark, data_dir, "mlp")
+    return fitted_predictions(spark, data_dir, "mlp")
 
 
 def experiment_mlp_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
