@@ -1,6 +1,6 @@
 """Time-axis decoding as column expressions.
 
-Three decoders, tried in this order by the extraction of a gridded file:
+Three decoders; ``decode_axis`` takes the first that can read a whole axis, in this order:
 
 * ``cf_dates``: ``<unit> since <origin>`` in a standard Gregorian calendar,
   to the microsecond; the date is the calendar day of the decoded instant.
@@ -14,7 +14,7 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Microseconds per accepted unit name.
@@ -41,9 +41,18 @@ def _unit_micros(units: Column) -> Column:
     return expr
 
 
+def _cf_origin(units: Column) -> Column:
+    return F.try_to_date(F.regexp_extract(units, _UNITS_RE, 2), "yyyy-M-d")
+
+
+def _since_origin(units: Column) -> Column:
+    token = F.regexp_extract(F.lower(units), r"since\s+(\S+)", 1)
+    return F.try_to_date(F.when(token != "", token))
+
+
 def cf_dates(time: Column, units: Column, calendar: Column | None = None) -> Column:
     """Calendar date of ``origin + time units``; NULL when undecodable."""
-    origin_date = F.try_to_date(F.regexp_extract(units, _UNITS_RE, 2), "yyyy-M-d")
+    origin_date = _cf_origin(units)
     hh = F.regexp_extract(units, _UNITS_RE, 3)
     mm = F.regexp_extract(units, _UNITS_RE, 4)
     ss = F.regexp_extract(units, _UNITS_RE, 5)
@@ -64,10 +73,8 @@ def cf_dates(time: Column, units: Column, calendar: Column | None = None) -> Col
 
 def day_offset_dates(time: Column, units: Column) -> Column:
     """Origin token after 'since' plus floor(time) days, whatever the unit."""
-    token = F.regexp_extract(F.lower(units), r"since\s+(\S+)", 1)
-    origin = F.try_to_date(F.when(token != "", token))
     days = F.when(~F.isnan(time), F.floor(time)).try_cast("int")
-    return F.date_add(origin, days)
+    return F.date_add(_since_origin(units), days)
 
 
 def calendar_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -113,3 +120,33 @@ def decimal_year_parts(df: DataFrame, value_col: str = "v") -> DataFrame:
         .withColumn("day_of_year", (F.floor((F.col("month") - 1) * F.lit(30.4)) + 1).cast("int"))
         .withColumn("date", F.make_date(F.col("year"), F.col("month"), F.lit(1)))
     )
+
+
+def decode_axis(axis: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per step, decoded by the first method that can read the units of all steps of its axis.
+
+    The methods are ``units`` (``cf_dates``), ``day_offset`` (``day_offset_dates``) and
+    ``decimal_year`` (``decimal_year_parts``), which takes what the others can't read. ``by``
+    names the columns that tell several axes apart. A time that is null or can't be decoded
+    gives null parts and doesn't change the method. An axis is as long as its file's time
+    dimension, so one task can look at all of it.
+    """
+    time, units = F.col("time"), F.col("units")
+    whole = Window.partitionBy(*(by or [F.lit(0)]))
+    reads_all = lambda readable: F.bool_and(F.coalesce(readable, F.lit(False))).over(whole)
+    method = (
+        F.when(reads_all(_cf_origin(units).isNotNull() & _unit_micros(units).isNotNull()), "units")
+        .when(reads_all(_since_origin(units).isNotNull()), "day_offset")
+        .otherwise("decimal_year")
+    )
+    rows = axis.withColumn("method", method)
+    exact = F.when(F.col("method") == "units", cf_dates(time, units, F.col("calendar"))).when(
+        F.col("method") == "day_offset", day_offset_dates(time, units)
+    )
+    decimal = F.when((F.col("method") == "decimal_year") & (time >= 1) & (time < 10_000), time)
+    rows = decimal_year_parts(rows.withColumns({"exact": exact, "decimal": decimal}), "decimal")
+    parts = {"date": lambda d: d, "year": F.year, "month": F.month, "day": F.dayofmonth, "day_of_year": F.dayofyear}
+    return rows.select(
+        *by, "time_index", "method",
+        *[F.when(F.col("decimal").isNotNull(), F.col(c)).otherwise(part(F.col("exact"))).alias(c) for c, part in parts.items()],
+    )

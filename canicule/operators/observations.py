@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from canicule import settings as S
 from canicule.functions.missing import nan_to_null
-from canicule.functions.timeaxis import decode_time_axis
+from canicule.functions.timeaxis import decode_axis
 from canicule.operators.grid import in_box, region_land_cells
 from canicule.operators.readings import current_readings
 
@@ -46,7 +46,7 @@ OBSERVATION_COLUMNS = (
 def season_steps(time_axis: DataFrame, months=S.SEASON_MONTHS) -> DataFrame:
     """Decoded time steps whose month is in the season."""
     return (
-        decode_time_axis(time_axis)
+        decode_axis(time_axis)
         .where(F.col("month").isin(*months))
         .select("time_index", "date", "year", "month", "day", "day_of_year")
     )
@@ -160,7 +160,7 @@ def extraction_summary(
 ) -> DataFrame:
     """Per date with a current reading: readings, in-box land readings, rows written and dropped."""
     land = region_land_cells(cells, **box).select("cell_id", F.lit(True).alias("box_land"))
-    axis = decode_time_axis(time_axis).select("time_index", "date", "month")
+    axis = decode_axis(time_axis).select("time_index", "date", "month")
     current = current_readings(feed).select("time_index", "cell_id")
     per_date = (
         current.join(axis, "time_index")

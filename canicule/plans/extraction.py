@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicule import settings as S
+from canicule.functions.timeaxis import decode_axis
 from canicule.functions.timeaxis import decode_day_offset as _decode_day_offset
 from canicule.functions.timeaxis import decode_time_axis as _decode_time_axis
-from canicule.operators import grid, observations, readings
+from canicule.operators import coverage, grid, observations, readings, regrid
 from canicule.session import scratch_path
 from canicule.sources.tables import (
     GridInputs,
@@ -49,15 +50,13 @@ class ExtractionReport:
 def run_extraction(spark: SparkSession, data_dir: str, output_dir: str) -> ExtractionReport:
     """Write the observation table partitioned by year, replacing earlier output.
 
-    Feed rows are counted by an observation on the scan itself, so the report
-    costs no extra pass over the large table.
+    Feed rows are counted in a scan of their own that reads no column: a counter on
+    the extraction's scan would keep the box filters from reaching it.
     """
     from pyspark.sql import Observation
 
     g = GridInputs.load(spark, data_dir)
-    seen = Observation("feed")
-    feed = g.feed.observe(seen, F.count(F.lit(1)).alias("feed_rows"))
-    obs = observations.build_observations(feed, g.time_axis, g.cells, g.normals)
+    obs = observations.build_observations(g.feed, g.time_axis, g.cells, g.normals)
     written = Observation("written")
     obs = obs.observe(written, F.count(F.lit(1)).alias("rows"))
     (
@@ -66,10 +65,9 @@ def run_extraction(spark: SparkSession, data_dir: str, output_dir: str) -> Extra
         .partitionBy("year")
         .parquet(output_dir)
     )
-    axis = _decode_time_axis(g.time_axis)
-    outside = axis.where(~F.col("month").isin(*S.SEASON_MONTHS)).count()
+    outside = decode_axis(g.time_axis).where(~F.col("month").isin(*S.SEASON_MONTHS)).count()
     return ExtractionReport(
-        feed_rows=int(seen.get.get("feed_rows", 0)),
+        feed_rows=g.feed.count(),
         steps_outside_season=int(outside),
         rows_written=int(written.get.get("rows", 0)),
         output=output_dir,
@@ -88,6 +86,25 @@ def merge_feed(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     return readings.current_readings(read_feed(spark, data_dir)) if stored is None else stored
 
 
+def read_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation table that ``run_extraction`` wrote to the folder."""
+    return spark.read.parquet(folder).select(*observations.OBSERVATION_COLUMNS)
+
+
+def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per land cell of the box: how complete its seasons are, and how far ahead the ten-row horizon really looks."""
+    g = GridInputs.load(spark, data_dir)
+    current = readings.current_readings(observations.keep_feed(g.feed, g.time_axis, g.cells))
+    return coverage.season_coverage(current, g.time_axis, g.cells)
+
+
+def regrid_one_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations as area-weighted means over squares of one degree."""
+    g = GridInputs.load(spark, data_dir)
+    obs = observations.build_observations(g.feed, g.time_axis, g.cells, g.normals)
+    return regrid.regrid(obs, g.cells, g.normals)
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.validate_deliveries(read_feed(spark, data_dir), read_feed_files(spark, data_dir))
 
@@ -394,3 +411,62 @@ FROM d
 DECODE_DAY_OFFSET_SQL = """
 SELECT time_index, CAST(DATE '1979-01-01' + CAST(floor(time) AS INTEGER) AS DATE) AS date FROM time_axis
 """
+
+SEASON_COVERAGE_SQL = (
+    "WITH "
+    + OBSERVATIONS_CTE
+    + """,
+days AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS place FROM (SELECT DISTINCT date FROM axis) x
+  WHERE month(date) BETWEEN 3 AND 6),
+grid AS (
+  SELECT l.cell_id, d.date, d.place, o.cell_id IS NULL AS silent
+  FROM land l CROSS JOIN days d LEFT JOIN (SELECT DISTINCT cell_id, date FROM obs0) o
+    ON o.cell_id = l.cell_id AND o.date = d.date),
+gaps AS (
+  SELECT cell_id, count(*) AS days
+  FROM (SELECT *, place - row_number() OVER (PARTITION BY cell_id, year(date) ORDER BY date) AS run FROM grid WHERE silent) s
+  GROUP BY cell_id, year(date), run),
+ahead AS (
+  SELECT cell_id, lead(date, 10) OVER (PARTITION BY cell_id ORDER BY date) - date AS days FROM obs0),
+leads AS (
+  SELECT cell_id, count(*) AS present, count(days) AS labelled, count(*) FILTER (WHERE days = 10) AS exact_lead,
+         median(days) AS median_lead, max(days) AS max_lead
+  FROM ahead GROUP BY cell_id),
+missing AS (
+  SELECT c.cell_id, count(*) AS no_value
+  FROM cur c JOIN axis a ON a.time_index = c.time_index
+  WHERE c.temperature IS NULL AND month(a.date) BETWEEN 3 AND 6 GROUP BY c.cell_id)
+SELECT l.cell_id, l.latitude, l.longitude, (SELECT count(*) FROM days) AS expected,
+       coalesce(s.present, 0) AS present, coalesce(m.no_value, 0) AS no_value,
+       CAST(coalesce((SELECT max(g.days) FROM gaps g WHERE g.cell_id = l.cell_id), 0) AS INTEGER) AS longest_gap,
+       coalesce(s.labelled, 0) AS labelled, coalesce(s.exact_lead, 0) AS exact_lead,
+       CAST(s.median_lead AS DOUBLE) AS median_lead, CAST(s.max_lead AS INTEGER) AS max_lead
+FROM land l LEFT JOIN leads s ON s.cell_id = l.cell_id LEFT JOIN missing m ON m.cell_id = l.cell_id
+"""
+)
+
+REGRID_ONE_DEGREE_SQL = (
+    "WITH "
+    + OBSERVATIONS_CTE
+    + """,
+months AS (SELECT CAST(range AS INTEGER) AS month FROM range(3, 7)),
+base AS (
+  SELECT floor(l.latitude) + 0.5 AS lat, floor(l.longitude) + 0.5 AS lon, d.month,
+         coalesce(n.clim, m.med, 25.0) AS clim,
+         coalesce(CASE WHEN isnan(l.areal_weight) THEN NULL ELSE l.areal_weight END, 1.0) AS w
+  FROM land l CROSS JOIN months d
+  LEFT JOIN (SELECT DISTINCT * FROM norm) n ON n.cell_id = l.cell_id AND n.month = d.month
+  LEFT JOIN med m ON m.month = d.month),
+squares AS (
+  SELECT lat, lon, month, CASE WHEN sum(w) <> 0 THEN sum(w * clim) / sum(w) END AS climatology
+  FROM base GROUP BY lat, lon, month),
+means AS (
+  SELECT date, month, floor(latitude) + 0.5 AS lat, floor(longitude) + 0.5 AS lon, count(*) AS cells,
+         CASE WHEN sum(areal_weight) <> 0 THEN sum(areal_weight * temperature_anomaly) / sum(areal_weight) END AS anomaly
+  FROM obs GROUP BY ALL)
+SELECT a.date, a.lat AS latitude, a.lon AS longitude, a.cells, a.anomaly AS temperature_anomaly, s.climatology,
+       a.anomaly + s.climatology AS temperature_celsius
+FROM means a JOIN squares s ON s.lat = a.lat AND s.lon = a.lon AND s.month = a.month
+"""
+)
