@@ -41,6 +41,22 @@ def cell_month_threshold_column(q: float = S.PERCENTILE, value: str = "temperatu
     return F.coalesce(F.percentile(value, q).over(w), F.percentile("climatology", q).over(w))
 
 
+def thresholds_before(obs: DataFrame, years: list[int], q: float = S.PERCENTILE, value: str = "temperature_celsius") -> DataFrame:
+    """Per cell, month and given year: the q-th percentile of all values of earlier years, where there are any.
+
+    Every year gets an empty marker row, and a window's frame grows up to it. Spark keeps one
+    table of value counts per cell and month for this and adds each year's values once, so
+    all years take one pass over the observations.
+    """
+    markers = obs.select(*CELL, "month").distinct().withColumn("year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
+    rows = obs.select(*CELL, "month", "year", value, F.lit(False).alias("marker")).unionByName(
+        markers.withColumns({value: F.lit(None).cast("double"), "marker": F.lit(True)})
+    )
+    earlier = Window.partitionBy(*CELL, "month").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("hw_threshold", F.percentile(value, q).over(earlier))
+    return found.where(F.col("marker") & F.col("hw_threshold").isNotNull()).select(*CELL, "month", "year", "hw_threshold")
+
+
 def pooled_percentile(df: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
     """Exact q-th percentile of ``value`` per key group, for groups of any size.
 
