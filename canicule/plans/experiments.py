@@ -116,7 +116,7 @@ class ExperimentReport:
     predictions_path: str
 
 
-def _write_by_model(df: DataFrame, path: str) -> None:
+def write_by_model(df: DataFrame, path: str) -> None:
     """Write rows partitioned by model, replacing only the models they name."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model").parquet(path)
 
@@ -128,7 +128,7 @@ def run_experiment(spark: SparkSession, data_dir: str, preset: str, output_dir:
     prepared = prepared_local(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = (prepared.where(F.col("split") == part) for part in ("train", "test"))
     bundle, per_fold = fit_and_cross_validate(preset, train, folds, **params)
-    _write_by_model(per_fold, f"{out}/fold_metrics")
+    write_by_model(per_fold, f"{out}/fold_metrics")
     fold_rows = [r.asDict() for r in per_fold.collect()]
     means = {}
     for m in FOLD_METRICS:
@@ -137,7 +137,7 @@ def run_experiment(spark: SparkSession, data_dir: str, preset: str, output_dir:
     model_path = f"{out}/models/{preset}"
     bundle.save(spark, model_path)
     pred_path = f"{out}/predictions"
-    _write_by_model(score_rows(bundle, test).withColumn("model", F.lit(preset)), pred_path)
+    write_by_model(score_rows(bundle, test).withColumn("model", F.lit(preset)), pred_path)
     prepared.unpersist()
     written = spark.read.parquet(pred_path).where(F.col("model") == preset).select(
         "model", F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"),
