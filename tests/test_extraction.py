@@ -148,3 +148,8 @@ def test_time_that_is_no_number_has_no_date(spark):
     units = F.lit("days since 2000-01-01")
     found = rows.select("id", cf_dates(F.col("time"), units).cast("string"), day_offset_dates(F.col("time"), units).cast("string"))
     assert sorted(map(tuple, found.collect())) == [(1, None, None), (2, None, None), (3, None, None), (4, "2000-01-02", "2000-01-02")]
+
+
+def test_revision_audit_leaves_files_and_places_out(spark, small_dir):
+    plan = X.revision_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "source_file" not in plan and "latitude" not in plan
