@@ -29,3 +29,9 @@ def test_network_ranks_heatwaves(spark, small_dir):
         F.lit("mlp").alias("model"), F.col("y_heatwave").alias("y_true"), F.col("pred_heatwave").alias("y_pred"), F.col("proba_heatwave").alias("score")
     )
     assert fold_metrics(rows, ["model"]).first()["ROC_AUC"] > 0.55
+
+
+def test_fits_do_not_carry_the_preparation(spark, small_dir):
+    train, test = experiments.split_rows(spark, small_dir)
+    assert "Window" not in train._jdf.queryExecution().executedPlan().toString()
+    assert train.count() + test.count() == prepared_local(spark, small_dir).count()
