@@ -35,3 +35,11 @@ def test_fits_do_not_carry_the_preparation(spark, small_dir):
     train, test = experiments.split_rows(spark, small_dir)
     assert "Window" not in train._jdf.queryExecution().executedPlan().toString()
     assert train.count() + test.count() == prepared_local(spark, small_dir).count()
+
+
+def test_folds_are_fitted_without_the_plan_behind_them(spark, small_dir, monkeypatch):
+    plans, fit = [], experiments.fit_preset
+    monkeypatch.setattr(experiments, "fit_preset", lambda preset, rows, **params: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or fit(preset, rows, **params))
+    train, _ = experiments.split_rows(spark, small_dir)
+    experiments.fit_and_cross_validate("logistic", train, k=2, iterations=1)
+    assert len(plans) == 3 and not any("Window" in plan for plan in plans)
