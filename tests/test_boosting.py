@@ -97,3 +97,9 @@ def test_bundles_by_fold_save_and_explain(spark, table, tmp_path):
     scored = odds.transform(VectorAssembler(inputCols=FEATURES, outputCol="x").transform(few)).select("latitude", vector_to_array("rawPrediction")[1].alias("odds"))
     gaps = shares.join(scored, "latitude").select(F.abs(F.col("total") - F.col("odds")).alias("gap")).collect()
     assert len(gaps) == 20 and max(g.gap for g in gaps) < 1e-9
+
+
+def test_every_core_gets_a_task_where_rows_are_many(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert boosting.task_count(spark.range(boosting.LEAST_ROWS)) == 1
+    assert boosting.task_count(spark.range(boosting.LEAST_ROWS * cores * 2)) == cores
