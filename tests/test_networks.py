@@ -2,8 +2,10 @@
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from canicule.models import networks
+from canicule.models.classifiers import fit_mlp
 
 LAYERS = [3, 4, 3, 2]
 
@@ -46,3 +48,14 @@ def test_holdout_rows_alone_train_nothing(spark):
     df = spark.createDataFrame([([0.5], 1, True)], "x array<double>, y int, held boolean")
     (theta,) = networks.train_networks(df, [1, 2], [4], alpha=0, rate=0.1, batch=8, max_epochs=10, patience=5)
     np.testing.assert_array_equal(theta, networks.initial_parameters([1, 2], 4))
+
+
+def test_training_rounds_do_not_carry_the_holdout_choice(spark, monkeypatch):
+    plans, train = [], networks.train_networks
+    monkeypatch.setattr(networks, "train_networks", lambda rows, *a, **k: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or train(rows, *a, **k))
+    rows = spark.range(60).select(
+        F.date_add(F.lit("2020-03-01").cast("date"), F.col("id").cast("int")).alias("date"), F.lit(10.0).alias("latitude"), F.lit(70.0).alias("longitude"),
+        (F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("y_heatwave"),
+    )
+    fit_mlp(rows, ["a"], max_epochs=1)
+    assert len(plans) == 1 and "Window" not in plans[0]
