@@ -153,3 +153,10 @@ def test_time_that_is_no_number_has_no_date(spark):
 def test_revision_audit_leaves_files_and_places_out(spark, small_dir):
     plan = X.revision_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "source_file" not in plan and "latitude" not in plan
+
+
+def test_delivery_check_deals_rows_before_it_counts_copies(spark, small_dir):
+    # counted first, all rows of a task's input would have to fit into its memory
+    plan = X.validate_deliveries(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    lowest = max(i for i, line in enumerate(plan) if "HashAggregate" in line and "temperature" in line.split("functions=")[0])
+    assert "Exchange hashpartitioning(source_file" in "".join(plan[lowest + 1 : lowest + 3])
