@@ -131,3 +131,10 @@ def test_curves_over_many_score_ranges(spark):
     assert [(x.threshold, x.recall) for x in found] == [(s, pytest.approx(t / P)) for s, t in zip(distinct[:last], tp)]
     precision = {x.model: x.average_precision for x in metrics.average_precision(df, ["model"]).collect()}
     assert precision == {"a": pytest.approx((np.diff(np.append(0, tp)) / P * tp / (tp + fp)).sum()), "b": pytest.approx(1.0)}
+
+
+def test_result_lines_are_never_broadcast(spark, odd_dir):
+    # the table with one row per file is, however small the planner takes the lines for
+    plan = V.parse_result_files(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
