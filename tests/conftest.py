@@ -1,5 +1,6 @@
 import os
 import sys
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,3 +36,22 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture
+def tasks_of(spark):
+    """Runs a function and returns the name and number of tasks of every stage that it ran."""
+    sc = spark.sparkContext
+
+    def run(fn):
+        group = f"tasks-{uuid.uuid4().hex}"
+        sc.setJobGroup(group, group)
+        try:
+            fn()
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        tracker = sc.statusTracker()
+        ids = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        return [(info.name, info.numTasks) for info in map(tracker.getStageInfo, ids) if info]
+
+    return run

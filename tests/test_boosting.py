@@ -103,3 +103,18 @@ def test_every_core_gets_a_task_where_rows_are_many(spark):
     cores = spark.sparkContext.defaultParallelism
     assert boosting.task_count(spark.range(boosting.LEAST_ROWS)) == 1
     assert boosting.task_count(spark.range(boosting.LEAST_ROWS * cores * 2)) == cores
+
+
+def test_histograms_are_added_up_by_few_tasks(spark, table, tasks_of):
+    x, y, w = table
+    rows = [(*map(float, a), i, float(b), float(c), 1) for i, (a, b, c) in enumerate(zip(x, y, w))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, key long, y double, w double, fold int").coalesce(1)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        stages = tasks_of(lambda: boosting.fit_boosted(df, FEATURES, [0], rounds=1, depth=2))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(n for _, n in stages) == 1
